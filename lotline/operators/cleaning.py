@@ -185,8 +185,10 @@ def geo_exclusion_reasons(annotated: DataFrame, kind: str) -> DataFrame:
 def conversion_failures(annotated: DataFrame, kind: str, typed: Sequence[tuple[str, str]]) -> DataFrame:
     """Per typed field of the cleaned table: failures among kept rows; plus a TOTAL row."""
     kept = annotated.where(F.col(KEEP))
-    agg = kept.agg(*[F.count_if(F.exists(FAILURES, lambda x, f=f: x["field"] == f)).alias(f"_f{i}")
-                     for i, (f, _) in enumerate(typed)]) if typed else None
+    def failed(field):
+        return F.exists(FAILURES, lambda x: x["field"] == F.lit(field))
+
+    agg = kept.agg(*[F.count_if(failed(f)).alias(f"_f{i}") for i, (f, _) in enumerate(typed)]) if typed else None
     spark = annotated.sparkSession
     if agg is None:
         per = spark.createDataFrame([], "field string, target_type string, failures bigint")

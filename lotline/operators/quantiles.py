@@ -6,8 +6,13 @@ of all rows) lands in a single task. This operator finds the needed order
 statistics by radix selection instead:
 
 1. Collapse the input to distinct `(group, value)` pairs with a weight. This is
-   one shuffle with map-side combining; repeated prices shrink a lot. Every
-   later step reads this exchange, which Spark reuses.
+   one shuffle with map-side combining; repeated prices shrink a lot. The
+   result is checkpointed (reliably, to the checkpoint folder) and every later
+   step reads it.
+Groups whose distinct-value count is at most `SORT_LIMIT` (checked on the
+small per-group table) are resolved with one bounded window per group over
+the sorted distinct values. Larger groups take the radix path:
+
 2. Level 1: split each group's value range into `buckets` equal-width buckets,
    count the weight per bucket, and find the bucket holding each needed rank
    with a running sum over at most `buckets` rows per group.
@@ -27,8 +32,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import lerp
+from lotline.session import checkpoint_root
 
 DEFAULT_BUCKETS = 1 << 16
+# Groups with at most this many distinct values are resolved with one window
+# per group over the distinct values (a bounded sort); larger groups go
+# through the radix passes.
+SORT_LIMIT = 1 << 20
 
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
@@ -43,35 +53,73 @@ def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                    buckets: int = DEFAULT_BUCKETS, count_name: str | None = None) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, count_name: str | None = None,
+                    sort_limit: int = SORT_LIMIT, ranks: Mapping[str, object] | None = None) -> DataFrame:
     """One row per group of `keys` with a column per entry of `probs`.
 
     Null and NaN values are ignored; a group with no values gets no row.
     When `count_name` is given, the number of values is added under that name.
+    `ranks` adds order statistics by exact 0-based rank: name -> function of
+    the group's value count (a Column) giving the rank (clamped to the group).
     """
     keys = list(keys)
+    rank_fns = dict(ranks or {})
+    names = [*probs, *rank_fns]
     v = F.col(value)
     data = df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # Step 1: distinct values with weights.
-    dv = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    # Step 1: distinct values with weights, checkpointed to the cluster's
+    # checkpoint folder: every later pass reads this compact table, and the
+    # plans of nested quantile reports stay small.
+    checkpoint_root(df.sparkSession)
+    dv = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
     finite = F.when(F.abs(F.col("_v")) != F.lit(float("inf")), F.col("_v"))
     stats = dv.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.min(finite).alias("_lo"),
-                                  F.max(finite).alias("_hi"))
-
-    # Ranks to find: floor and ceil of (n - 1) * p for every p.
-    prob_arr = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-                         for name, p in probs.items()])
-    targets = (
-        stats.select(*keys, "_n", F.explode(prob_arr).alias("_t"))
-        .select(*keys, "_n", F.col("_t.name").alias("_name"),
-                ((F.col("_n") - 1).cast("double") * F.col("_t.p")).alias("_pos"))
-        .select(*keys, "_n", "_name", "_pos", F.floor("_pos").cast("long").alias("_r_lo"),
-                F.ceil("_pos").cast("long").alias("_r_hi"))
-    )
-    ranks = (targets.select(*keys, F.explode(F.array("_r_lo", "_r_hi")).alias("_rank"))
-             .distinct())
+                                  F.max(finite).alias("_hi"), F.count(F.lit(1)).alias("_d"))
+
+    # Ranks to find: floor and ceil of (n - 1) * p for every p, plus exact ranks.
+    parts = []
+    if probs:
+        prob_arr = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
+                             for name, p in probs.items()])
+        parts.append(
+            stats.select(*keys, "_n", F.explode(prob_arr).alias("_t"))
+            .select(*keys, "_n", F.col("_t.name").alias("_name"),
+                    ((F.col("_n") - 1).cast("double") * F.col("_t.p")).alias("_pos"))
+            .select(*keys, "_n", "_name", "_pos", F.floor("_pos").cast("long").alias("_r_lo"),
+                    F.ceil("_pos").cast("long").alias("_r_hi")))
+    for name, fn in rank_fns.items():
+        r = F.least(F.greatest(fn(F.col("_n")).cast("long"), F.lit(0).cast("long")), F.col("_n") - 1)
+        parts.append(stats.select(*keys, "_n", F.lit(name).alias("_name"), r.cast("double").alias("_pos"),
+                                  r.alias("_r_lo"), r.alias("_r_hi")))
+    targets = parts[0]
+    for extra in parts[1:]:
+        targets = targets.unionByName(extra)
+    wanted = targets.select(*keys, F.explode(F.array("_r_lo", "_r_hi")).alias("_rank")).distinct()
+
+    # The size check reads one number from the small per-group table.
+    largest = stats.agg(F.max("_d")).collect()[0][0] or 0
+    if largest <= sort_limit:
+        values = _sorted_values(dv, wanted, keys)
+    else:
+        values = _radix_values(dv, stats, wanted, keys, buckets)
+    return _interpolate(targets, values, keys, names, count_name)
+
+
+def _sorted_values(dv: DataFrame, wanted: DataFrame, keys: list) -> DataFrame:
+    """Order statistics from a running weight over each group's sorted distinct values.
+
+    Used only when every group has at most `SORT_LIMIT` distinct values, so a
+    window partition is bounded.
+    """
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = dv.withColumn("_end", F.sum("_w").over(w)).withColumn("_start", F.col("_end") - F.col("_w"))
+    hit = wanted.join(cum, keys).where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
+    return hit.select(*keys, "_rank", F.col("_v").alias("_val"))
 
+
+def _radix_values(dv: DataFrame, stats: DataFrame, ranks: DataFrame, keys: list, buckets: int) -> DataFrame:
+    """Order statistics by two radix levels and a final sort of the chosen buckets."""
     # Level 1.
     l1 = dv.join(stats.select(*keys, "_lo", "_hi"), keys).withColumn(
         "_b1", _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets))
@@ -112,12 +160,16 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         *keys, "_rank", F.col("_v").alias("_val"))
 
     values = done1.unionByName(done2).unionByName(done3)
+    return values
+
+
+def _interpolate(targets: DataFrame, values: DataFrame, keys: list, names, count_name) -> DataFrame:
     lo_vals = values.select(*keys, F.col("_rank").alias("_r_lo"), F.col("_val").alias("_v_lo"))
     hi_vals = values.select(*keys, F.col("_rank").alias("_r_hi"), F.col("_val").alias("_v_hi"))
     resolved = (targets.join(lo_vals, [*keys, "_r_lo"]).join(hi_vals, [*keys, "_r_hi"])
                 .withColumn("_q", F.when(F.col("_r_lo") == F.col("_r_hi"), F.col("_v_lo")).otherwise(
                     lerp(F.col("_v_lo"), F.col("_v_hi"), F.col("_pos") - F.col("_r_lo")))))
-    aggs = [F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs]
+    aggs = [F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in names]
     if count_name:
         aggs.append(F.max("_n").alias(count_name))
     return resolved.groupBy(*keys).agg(*aggs)

@@ -140,7 +140,10 @@ class ExportPipeline:
     # -------------------------------------------------------------- features
     def featured(self, kind: str) -> DataFrame:
         def build():
-            src = require_columns(self.cleaned(kind), features.FEATURE_REQUIRED)
+            # `Month` (close month) is added below; Spark names are case-insensitive,
+            # so the file month travels on as `file_month`.
+            src = require_columns(self.cleaned(kind), features.FEATURE_REQUIRED).withColumnRenamed(
+                "month", "file_month")
             out = features.district_assign(features.market_metrics(src), self.district_edges())
             return self.store(f"featured/{kind}", out)
         return self._once(("featured", kind), build)

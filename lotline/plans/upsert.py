@@ -1,0 +1,40 @@
+"""Incremental latest-version table: merge one month of eligible rows at a time.
+
+Only keys that appear in the new month are re-decided; every other row of
+the table passes through untouched. The winner rule is the same as the batch
+`latest_version` (a max over the ordering struct), which is associative and
+ignores repeats of the same `src_pos`, so months can be merged in any order
+and merging a month twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotline.operators.serving import KEY, latest_version, with_key
+from lotline.rules import EVENT_DATE
+
+STATE_COLUMNS = ("kind", "src_pos", "ListingKey", "ContractStatusChangeDate")
+
+
+def state_columns(kind: str) -> list[str]:
+    return [*STATE_COLUMNS, EVENT_DATE[kind]]
+
+
+def merge_month(current: DataFrame | None, month_rows: DataFrame, kind: str) -> DataFrame:
+    """The latest-version table after merging `month_rows` into `current`."""
+    cols = state_columns(kind)
+    new = with_key(month_rows.select(*cols))
+    if current is None:
+        return latest_version(new.drop(KEY).dropDuplicates(["src_pos"]), kind)
+    cur = with_key(current.select(*cols))
+    keyless = (cur.where(F.col(KEY).isNull()).unionByName(new.where(F.col(KEY).isNull()))
+               .dropDuplicates(["src_pos"]))
+    touched = new.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    keyed = cur.where(F.col(KEY).isNotNull())
+    untouched = keyed.join(touched, KEY, "left_anti")
+    contested = (keyed.join(touched, KEY, "left_semi").unionByName(new.where(F.col(KEY).isNotNull()))
+                 .dropDuplicates(["src_pos"]))
+    winners = latest_version(contested.drop(KEY), kind)
+    return untouched.drop(KEY).unionByName(winners).unionByName(keyless.drop(KEY))
