@@ -198,3 +198,8 @@ def each_kind(build, kinds=KINDS) -> DataFrame:
         part = build(k)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def forget_pipelines() -> None:
+    """Forget the session pipelines, so the next query rebuilds its stage tables."""
+    _PIPELINES.clear()

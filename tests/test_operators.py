@@ -75,17 +75,17 @@ def test_exact_quantiles_on_a_hot_group(spark):
 
 def test_monthly_file_select_and_missing_months(spark):
     manifest = spark.createDataFrame(
-        [("X_export_202401.csv", "X"), ("X_export_202401_filled.csv", "X"), ("X_export_2024.csv", "X"),
-         ("X_export_202411.csv", "X"), ("X_export_202501.csv", "X"), ("X_export_202402 (copy).csv", "X")],
+        [("x_export_202401.csv", "x"), ("x_export_202401_filled.csv", "x"), ("x_export_2024.csv", "x"),
+         ("x_export_202411.csv", "x"), ("x_export_202501.csv", "x"), ("x_export_202402 (copy).csv", "x")],
         "file_name string, kind string")
-    sel = ingest.monthly_file_select(manifest.withColumn("kind", F.lit("X")))
-    # Made-up kind `X` for the test; the manifest's prefix must equal its kind.
+    sel = ingest.monthly_file_select(manifest.withColumn("kind", F.lit("x")))
+    # Made-up kind `x` for the test; the manifest's prefix must equal its kind.
     got = {r["file_name"]: r["chosen"] for r in sel.collect()}
-    assert got == {"X_export_202401.csv": False, "X_export_202401_filled.csv": True,
-                   "X_export_202411.csv": True, "X_export_202501.csv": True}
-    miss = ingest.missing_months(sel, "202411", "202501", kinds=("X",)).collect()
-    assert [(r["kind"], r["month"]) for r in miss] == [("X", "202412")]
-    assert ingest.missing_months(sel, "202502", "202501", kinds=("X",)).count() == 0
+    assert got == {"x_export_202401.csv": False, "x_export_202401_filled.csv": True,
+                   "x_export_202411.csv": True, "x_export_202501.csv": True}
+    miss = ingest.missing_months(sel, "202411", "202501", kinds=("x",)).collect()
+    assert [(r["kind"], r["month"]) for r in miss] == [("x", "202412")]
+    assert ingest.missing_months(sel, "202502", "202501", kinds=("x",)).count() == 0
 
 
 def test_duplicate_columns(spark):
