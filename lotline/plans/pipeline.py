@@ -7,10 +7,11 @@ cluster's checkpoint location, and read back. That keeps lineage short, lets
 lost executors recompute from stored tables, and gives adaptive execution
 real sizes. Everything else stays lazy.
 
-    combined   monthly files chosen, duplicates verified, residential, src_pos
-    enriched   + monthly rate                                   (lazy)
+    combined   monthly files chosen, duplicates verified        (written, all types)
+               residential rows with src_pos                    (written)
+    enriched   + monthly rate                                   (written)
     annotated  typed, flagged, geofence decision                (written)
-    cleaned    kept rows                                        (lazy view)
+    cleaned    kept rows                                        (written)
     featured   metrics + school districts                       (written)
     flagged    IQR fences applied, verdicts, reasons            (written)
     served     eligible, latest version, projected             (written)
@@ -19,6 +20,8 @@ real sizes. Everything else stays lazy.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,19 @@ from lotline.operators import cleaning, features, ingest, outliers, rates, servi
 from lotline.operators.checks import require_columns
 from lotline.rules import EVENT_DATE, KINDS, OUTLIER_RULES, TYPED_FIELDS
 from lotline.session import new_work_dir
-from lotline.sources import geo
+from lotline.sources import geo, pages
 from lotline.sources.landed import read_export_rows, read_landed_files, read_table
 
 
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a written stage table back with the schema and column order it was written with.
+
+    Declaring the schema skips footer inference and keeps partition columns
+    (such as a `YYYYMM` month) as text instead of inferred numbers.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 class ExportPipeline:
     """Stage tables of one run over one data folder."""
 
@@ -50,13 +62,15 @@ class ExportPipeline:
         return self._memo[key]
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a stage table under the work folder and read it back."""
-        path = f"{self.work_dir}/{name}"
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        return self.spark.read.parquet(path)
+        """Write a stage table under the work folder (once per name) and read it back."""
+        def write():
+            path = f"{self.work_dir}/{name}"
+            w = df.write.mode("errorifexists")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(path)
+            return read_stored(self.spark, path, df)
+        return self._once(("store", name), write)
 
     # --------------------------------------------------------------- sources
     def raw(self, kind: str) -> DataFrame:
@@ -81,11 +95,14 @@ class ExportPipeline:
         return ingest.chosen_rows(self.raw(kind), self.selection(), kind)
 
     def combined_all(self, kind: str) -> DataFrame:
-        """Chosen rows with verified duplicate columns removed."""
+        """Chosen rows of every property type, verified duplicate columns removed (written).
+
+        The full table is written once; the residential table is a filter of it.
+        """
         def build():
             df, removed = ingest.verify_and_drop_duplicates(self.chosen(kind), kind)
             self.notes[f"{kind}.duplicates_removed"] = removed
-            return df
+            return self.store(f"combined_full/{kind}", df)
         return self._once(("combined_all", kind), build)
 
     def combined(self, kind: str) -> DataFrame:
@@ -109,8 +126,9 @@ class ExportPipeline:
         return parse_date(F.col(EVENT_DATE[kind]))
 
     def enriched(self, kind: str) -> DataFrame:
-        return self._once(("enriched", kind), lambda: rates.rate_enrich(
-            self.combined(kind), self.monthly_rates(), self.event_date(kind)))
+        """Residential rows with their event month's rate (written)."""
+        return self._once(("enriched", kind), lambda: self.store(f"enriched/{kind}", rates.rate_enrich(
+            self.combined(kind), self.monthly_rates(), self.event_date(kind))))
 
     def enrichment_audit(self, kind: str) -> DataFrame:
         return rates.enrichment_audit(self.enriched(kind), kind, self.event_date(kind))
@@ -131,7 +149,9 @@ class ExportPipeline:
             self.enriched(kind), self.region_edges(), self.dropped_columns(kind))))
 
     def cleaned(self, kind: str) -> DataFrame:
-        return cleaning.cleaned_rows(self.annotated(kind))
+        """Kept rows, relabelled (written)."""
+        return self._once(("cleaned", kind), lambda: self.store(
+            f"cleaned/{kind}", cleaning.cleaned_rows(self.annotated(kind))))
 
     def cleaning_counters(self, kind: str) -> DataFrame:
         return cleaning.cleaning_counters(self.annotated(kind), len(self.enriched(kind).columns),
@@ -180,6 +200,108 @@ class ExportPipeline:
         return serving.serving_audit(self.flagged(kind), self.eligible(kind), self.served(kind), kind)
 
 
+    # ------------------------------------------------------------ stage jobs
+    def run_pages(self) -> DataFrame:
+        """Landed pages flattened with the declared record schema, written by kind and request
+        month; pages without a `value` array are written to a rejected-pages report."""
+        def build():
+            parsed = pages.parse_pages(self.table("api_pages"))
+            rejected = self.report("rejected_pages", None, pages.rejected_pages(parsed))
+            self.notes["rejected_pages"] = rejected
+            return self.store("landed_records", pages.page_records(parsed), partition_by=["kind", "request_month"])
+        return self._once("run_pages", build)
+
+    # Each job writes its stage table and the stage's reports under the work
+    # folder, then applies the stage's gate. Reports are small aggregates.
+    def report(self, name: str, kind: str | None, df: DataFrame) -> DataFrame:
+        return self.store(f"reports/{name}" + (f"/{kind}" if kind else ""), df)
+
+    def run_combine(self, kind: str) -> DataFrame:
+        """Choose files, warn on missing months, verify duplicates, write full and residential tables."""
+        def build():
+            sel = self.selection()
+            gaps = ingest.missing_months(sel, self.first_month, self.last_month, kinds=(kind,))
+            # One row per expected month at most, so this collect is bounded.
+            missing = sorted(r["month"] for r in gaps.collect())
+            self.notes[f"{kind}.missing_months"] = missing
+            if missing:
+                warnings.warn(f"{kind}: no export file for months {', '.join(missing)}", stacklevel=2)
+            self.report("missing_months", kind, gaps)
+            self.report("skipped_files", kind, ingest.skipped_files(sel).where(F.col("kind") == kind))
+            self.combined_all(kind)
+            out = self.combined(kind)
+            self.report("ingest_row_counts", kind, ingest.ingest_row_counts(self.raw(kind), sel, kind))
+            return out
+        return self._once(("run_combine", kind), build)
+
+    def run_enrich(self, kind: str, fail_on_unmatched: bool = False) -> DataFrame:
+        """Monthly rates (unique months checked), enriched rows and audit written; optional gate."""
+        def build():
+            self.run_combine(kind)
+            out = self.enriched(kind)
+            audit = self.report("enrichment_audit", kind, self.enrichment_audit(kind))
+            return out, audit
+        out, audit = self._once(("run_enrich", kind), build)
+        if fail_on_unmatched:
+            rates.gate_unmatched(audit)
+        return out
+
+    def run_clean(self, kind: str) -> DataFrame:
+        """Sparse columns profiled before filtering, cleaned rows and cleaning reports written."""
+        def build():
+            self.run_enrich(kind)
+            self.report("drop_sparse_columns", kind, self.sparse_report(kind))
+            out = self.cleaned(kind)
+            self.report("cleaning_summary", kind, cleaning.cleaning_summary(self.cleaning_counters(kind), kind))
+            self.report("removed_state_labels", kind, cleaning.removed_state_labels(self.annotated(kind), kind))
+            self.report("conversion_failures", kind, cleaning.conversion_failures(
+                self.annotated(kind), kind, self.typed_fields(kind)))
+            return out
+        return self._once(("run_clean", kind), build)
+
+    def run_features(self, kind: str) -> DataFrame:
+        """Required columns checked, featured rows, segment summaries (sales) and feature audit written."""
+        def build():
+            self.run_clean(kind)
+            out = self.featured(kind)
+            if kind == "sold":
+                self.report("segment_summary", None, features.segment_summary(out))
+                self.report("office_summary", None, features.office_summary(out))
+                self.report("district_summary", None, features.district_summary(out))
+            self.report("feature_audit", kind, features.feature_audit(self.cleaned(kind), out, kind))
+            return out
+        return self._once(("run_features", kind), build)
+
+    def run_outliers(self, kind: str) -> DataFrame:
+        """Fences, flagged and clean tables, flag reports and before/after written; reconciled or failed."""
+        def build():
+            self.run_features(kind)
+            rule = OUTLIER_RULES[kind]
+            self.report("iqr_thresholds", kind, self.thresholds(kind))
+            flagged = self.flagged(kind)
+            clean = self.store(f"analysis_clean/{kind}", self.clean(kind))
+            self.report("flag_summary", kind, outliers.flag_summary(flagged, rule, kind))
+            self.report("reason_combinations", kind, outliers.reason_combinations(flagged, kind))
+            self.report("before_after", kind, outliers.before_after(flagged, rule, kind))
+            check = self.report("outlier_reconcile", kind, outliers.outlier_reconcile(
+                self.featured(kind), flagged, clean, kind))
+            outliers.gate_reconcile(check)
+            return flagged
+        return self._once(("run_outliers", kind), build)
+
+    def run_serving(self) -> DataFrame:
+        """Served tables of both kinds, activity table and serving audit written; reconciled or failed."""
+        def build():
+            for k in KINDS:
+                self.run_outliers(k)
+                self.served(k)
+            out = self.activity()
+            audit = self.report("serving_audit", None, each_kind(self.serving_audit))
+            serving.gate_serving(audit)
+            return out
+        return self._once("run_serving", build)
+
+
 _PIPELINES: dict = {}
 
 

@@ -30,7 +30,9 @@ def _cols(df: DataFrame, *names: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sources
 def extract_landed_pages(spark, data_dir):
-    return pages.extract_landed_pages(read_table(spark, data_dir, "api_pages"))
+    """Records of the landed pages, as written partitioned by kind and request month."""
+    return _p(spark, data_dir).run_pages().select(
+        "page_id", "position", "kind", "request_month", *pages.TEXT_FIELDS, *pages.NUMBER_FIELDS)
 
 
 def month_window_extract(spark, data_dir, kind: str = "sold", month: str = "202501"):
@@ -63,8 +65,8 @@ def residential_filter(spark, data_dir):
 
 def combine_monthly_exports(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.combined(k).select("kind", "month", "src_pos", "source_file", "line_no",
-                                                    "ListingKey", "PropertyType"))
+    return each_kind(lambda k: p.run_combine(k).select("kind", "month", "src_pos", "source_file", "line_no",
+                                                       "ListingKey", "PropertyType"))
 
 
 # ---------------------------------------------------------------- profile
@@ -198,7 +200,7 @@ def period_slice(spark, data_dir, first: str = "2024-01", last: str = "2024-12")
 
 def enrich_with_rates(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.enriched(k).select("kind", "src_pos", "year_month", "rate_30yr_fixed"))
+    return each_kind(lambda k: p.run_enrich(k).select("kind", "src_pos", "year_month", "rate_30yr_fixed"))
 
 
 def enrichment_audit(spark, data_dir):
@@ -248,7 +250,7 @@ def geofence_filter(spark, data_dir):
 
 def clean_exports(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.cleaned(k).select("kind", "src_pos", "StateOrProvince", "StateOrProvinceOriginal",
+    return each_kind(lambda k: p.run_clean(k).select("kind", "src_pos", "StateOrProvince", "StateOrProvinceOriginal",
                                                    "missing_coordinates_flag", "california_filter_method"))
 
 
@@ -307,7 +309,7 @@ def district_assign(spark, data_dir):
 
 def engineer_features(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.featured(k).select(
+    return each_kind(lambda k: p.run_features(k).select(
         "kind", "src_pos", "PriceRatio", "PricePerSqFt", "YrMo", "ListingToContractDays", "ContractToCloseDays",
         "CDEElementarySchoolDistrict", "CDEHighSchoolDistrict", "CDEUnifiedSchoolDistrict"))
 
@@ -389,8 +391,8 @@ def outlier_reasons(spark, data_dir):
 
 def detect_outliers(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.flagged(k).select("kind", "src_pos", "OutlierFlagCount", "AnalysisExcludeFlag",
-                                                   "OutlierReason", "AnalysisExclusionReason"))
+    return each_kind(lambda k: p.run_outliers(k).select(
+        "kind", "src_pos", "OutlierFlagCount", "AnalysisExcludeFlag", "OutlierReason", "AnalysisExclusionReason"))
 
 
 def analysis_clean(spark, data_dir):
@@ -513,11 +515,8 @@ def market_activity(spark, data_dir):
 
 
 def prepare_market_activity(spark, data_dir):
-    p = _p(spark, data_dir)
-    audit = each_kind(p.serving_audit)
-    serving.gate_serving(audit)
-    return p.activity().select("ActivityKey", "ListingKey", "ActivityType", "AnalysisMonth", "NewListings",
-                               "ClosedSales")
+    return _p(spark, data_dir).run_serving().select("ActivityKey", "ListingKey", "ActivityType", "AnalysisMonth",
+                                                    "NewListings", "ClosedSales")
 
 
 def serving_audit(spark, data_dir):

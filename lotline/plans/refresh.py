@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lotline.operators import dashboard, outliers, rates, serving
-from lotline.plans.pipeline import ExportPipeline, each_kind
+from lotline.plans.pipeline import ExportPipeline, each_kind, read_stored
 from lotline.plans.publish import publish_extract
 from lotline.rules import KINDS, OUTLIER_RULES
 from lotline.session import new_work_dir
@@ -41,7 +41,7 @@ class ResumablePipeline(ExportPipeline):
 
     def store(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
         if name in self._done:
-            return self.spark.read.parquet(self._done[name])
+            return read_stored(self.spark, self._done[name], df)
         path = f"{self.work_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
         w = df.write
         if partition_by:
@@ -50,7 +50,7 @@ class ResumablePipeline(ExportPipeline):
         self.spark.createDataFrame([(name, path)], "stage string, path string").write.mode("append").parquet(
             self.log_path)
         self._done[name] = path
-        return self.spark.read.parquet(path)
+        return read_stored(self.spark, path, df)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
