@@ -105,6 +105,44 @@ def segment_report(df: DataFrame, groups: Sequence[tuple[str, Column]], group_na
         group_name, "label", "ClosedSales", *[out for out, _ in measures])
 
 
+SEGMENT_REPORT_GROUPS = {"segment_summary": "dimension", "office_summary": "OfficeRole",
+                         "district_summary": "DistrictType"}
+
+
+def segment_reports_long(sold: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS, roles=OFFICE_ROLES,
+                         layers: Sequence[str] = DISTRICT_LAYERS,
+                         measures: Sequence[tuple[str, str]] = SEGMENT_MEASURES) -> DataFrame:
+    """Segment, office and district summaries from one scan and one exact-median pass.
+
+    One row per (`_report`, `_group`, label) with the sales count and the
+    medians; `split_segment_reports` turns it into the three reports. District
+    rows without a match are left out, as in `district_summary`.
+    """
+    specs = ([("segment_summary", d, F.coalesce(F.col(d), F.lit("Missing"))) for d in dimensions]
+             + [("office_summary", role, F.coalesce(F.col(c), F.lit("Missing"))) for role, c in roles]
+             + [("district_summary", layer, F.col(district_columns(layer)[0])) for layer in layers])
+    measure_cols = [src for _, src in measures]
+    tagged = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(g).alias("g"), label.alias("label"))
+                       for r, g, label in specs])
+    long = sold.select(F.explode(tagged).alias("_s"), *measure_cols).select(
+        F.col("_s.r").alias("_report"), F.col("_s.g").alias("_group"), F.col("_s.label").alias("label"),
+        *measure_cols)
+    long = long.where(F.col("label").isNotNull() | (F.col("_report") != F.lit("district_summary")))
+    keys = ["_report", "_group", "label"]
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("ClosedSales"))
+    med = exact_medians_long(long, keys, dict(measures))
+    wide = med.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_measure") == out, F.col("median"))).alias(out) for out, _ in measures])
+    return counts.join(wide, keys, "left").select(*keys, "ClosedSales", *[out for out, _ in measures])
+
+
+def split_segment_reports(long: DataFrame) -> dict[str, DataFrame]:
+    """The three reports of `segment_reports_long`, keyed by report name."""
+    measures = [c for c in long.columns if c not in ("_report", "_group", "label", "ClosedSales")]
+    return {r: long.where(F.col("_report") == r).select(F.col("_group").alias(g), "label", "ClosedSales", *measures)
+            for r, g in SEGMENT_REPORT_GROUPS.items()}
+
+
 def segment_summary(sold: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
     groups = [(d, F.coalesce(F.col(d), F.lit("Missing"))) for d in dimensions]
     return segment_report(sold, groups, "dimension")

@@ -265,9 +265,10 @@ class ExportPipeline:
             self.run_clean(kind)
             out = self.featured(kind)
             if kind == "sold":
-                self.report("segment_summary", None, features.segment_summary(out))
-                self.report("office_summary", None, features.office_summary(out))
-                self.report("district_summary", None, features.district_summary(out))
+                # One exact-median pass feeds all three reports; it is written once and split.
+                both = self.report("segment_reports", None, features.segment_reports_long(out))
+                for name, df in features.split_segment_reports(both).items():
+                    self.report(name, None, df)
             self.report("feature_audit", kind, features.feature_audit(self.cleaned(kind), out, kind))
             return out
         return self._once(("run_features", kind), build)
