@@ -20,7 +20,9 @@ real sizes. Everything else stays lazy.
 
 from __future__ import annotations
 
+import threading
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +55,24 @@ class ExportPipeline:
         self.work_dir = work_dir or new_work_dir(spark, "pipeline")
         self.first_month, self.last_month = first_month, last_month
         self._memo: dict = {}
+        self._locks: dict = {}
+        self._guard = threading.Lock()
         self.notes: dict = {}
 
     # ------------------------------------------------------------------ util
     def _once(self, key, build):
-        if key not in self._memo:
-            self._memo[key] = build()
+        """Build a stage once, also when both datasets ask for it from their own threads.
+
+        Each key has its own lock. A stage only waits on the stages it reads,
+        and stages form a DAG, so two threads never wait on each other.
+        """
+        if key in self._memo:
+            return self._memo[key]
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.RLock())
+        with lock:
+            if key not in self._memo:
+                self._memo[key] = build()
         return self._memo[key]
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -193,8 +207,10 @@ class ExportPipeline:
             f"served/{kind}", serving.serving_projection(self.latest(kind), kind)))
 
     def activity(self) -> DataFrame:
-        return self._once("activity", lambda: self.store(
-            "activity", serving.market_activity(self.served("sold"), self.served("listing"))))
+        def build():
+            sold, listing = for_each_kind(self.served, ("sold", "listing"))
+            return self.store("activity", serving.market_activity(sold, listing))
+        return self._once("activity", build)
 
     def serving_audit(self, kind: str) -> DataFrame:
         return serving.serving_audit(self.flagged(kind), self.eligible(kind), self.served(kind), kind)
@@ -293,9 +309,7 @@ class ExportPipeline:
     def run_serving(self) -> DataFrame:
         """Served tables of both kinds, activity table and serving audit written; reconciled or failed."""
         def build():
-            for k in KINDS:
-                self.run_outliers(k)
-                self.served(k)
+            for_each_kind(lambda k: (self.run_outliers(k), self.served(k)))
             out = self.activity()
             audit = self.report("serving_audit", None, each_kind(self.serving_audit))
             serving.gate_serving(audit)
@@ -304,21 +318,35 @@ class ExportPipeline:
 
 
 _PIPELINES: dict = {}
+_PIPELINES_GUARD = threading.Lock()
 
 
 def pipeline_for(spark: SparkSession, data_dir: str) -> ExportPipeline:
     """The session's pipeline over `data_dir`, reused so reports share stage tables."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _PIPELINES:
-        _PIPELINES[key] = ExportPipeline(spark, data_dir)
-    return _PIPELINES[key]
+    with _PIPELINES_GUARD:
+        if key not in _PIPELINES:
+            _PIPELINES[key] = ExportPipeline(spark, data_dir)
+        return _PIPELINES[key]
+
+
+def for_each_kind(build, kinds=KINDS) -> list:
+    """`build(kind)` for every kind, the kinds side by side.
+
+    The datasets are independent until they are stacked, so their stage jobs
+    are submitted from one thread per kind and share the cluster instead of
+    waiting for each other. Errors are raised in the caller.
+    """
+    if len(kinds) < 2:
+        return [build(k) for k in kinds]
+    with ThreadPoolExecutor(max_workers=len(kinds), thread_name_prefix="kind") as pool:
+        return list(pool.map(build, kinds))
 
 
 def each_kind(build, kinds=KINDS) -> DataFrame:
-    """Union of a per-kind report over both kinds."""
+    """Union of a per-kind report over both kinds, built side by side."""
     out = None
-    for k in kinds:
-        part = build(k)
+    for part in for_each_kind(build, kinds):
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
