@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotline.session import new_work_dir
@@ -31,4 +32,4 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Ite
 
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text is an empty one."""
-    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+    return pc.fill_null(column, "").cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()

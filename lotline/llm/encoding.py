@@ -3,83 +3,104 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Trailing marks that a tokenizer which splits words from punctuation encodes on their own.
+#: Marks that may follow a word.
 _MARKS = ".,;:!?*%$&#|)"
-_PROBE = "Word,  other\nword. It's 12 <b>x</b>\n\nWord***"
+_PROBE = "Word,  other\nÉTÉ word. It's 12 <b>x</b>\n\nWord*** können!! a | b\t c"
+
+
+class _Spelling(dict):
+    """How a tokenizer's model spells each letter, by code point; for `str.translate`."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = chr(code)
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer:
+            text = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        self[code] = text
+        return text
+
+
+class _Words(dict):
+    """Ids of words as bytes. A run of letters goes straight to the tokenizer's model, and marks after it apart."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        super().__init__()
+        self.tokenizer, self.type = tokenizer, dtype.char
+        self.spelling, self.tokenize = _Spelling(tokenizer), tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and is_normalized("NFC", word):
+            spelled = word.translate(self.spelling)
+            if spelled != word and spelled.isascii():
+                ids = self[spelled]  # the same word in lower case
+            else:
+                ids = array(self.type, [token.id for token in self.tokenize(spelled)]).tobytes()
+        elif (stem := word.rstrip(_MARKS)) != word and stem.isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = array(self.type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
     """Encodes columns of text; every text's ids end with `end_id`.
 
-    Some tokenizers drop white space and encode each word by itself. With those, a batch's distinct words are encoded
-    once and remembered, up to `max_words` of them; other tokenizers get each text whole. Ids are the same either way.
+    Some tokenizers drop white space and encode each word by itself. With those, words are looked up once known, and
+    up to `max_words` are remembered; other tokenizers get each text whole. Ids are the same either way.
     """
 
-    def __init__(self, path: str, end_id: int, max_words: int = 500_000):
+    def __init__(self, path: str, end_id: int, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.end_id, self.max_words = end_id, max_words
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        apart = [x for word in _PROBE.split() for x in self._ids(word)]
-        self.by_word = self._ids(_PROBE) == apart
-        self.folds_case = self._ids("Word") == self._ids("word") and self._ids("word***") == self._ids("word") + self._ids("***")
+        self.max_words = max_words
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.end = np.array([end_id], self.dtype).tobytes()
+        self.words = _Words(self.tokenizer, self.dtype)
+        self.by_word = self._whole([_PROBE])[0] == b"".join(self.words[word] for word in _PROBE.split())
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        stem = word.rstrip(_MARKS)
-        if self.folds_case and stem.isascii() and stem.isalpha():
-            return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
-        return (word,)
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.max_words:
-            known.clear()
-        new = {word: self._parts(word) for word in words if word not in known}
-        pieces = list({p for parts in new.values() for p in parts if p not in known})
-        for start in range(0, len(pieces), 5000):
-            some = pieces[start:start + 5000]
-            known.update(zip(some, self._encode(some), strict=True))
-        for word, parts in new.items():
-            if len(parts) > 1 or parts[0] != word:
-                known[word] = b"".join([known[p] for p in parts])
-        return [known[word] for word in words]
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column in one array, and where each text's ids begin, with the end of the last."""
         texts = pc.fill_null(texts, "")
         if self.by_word:
+            if len(self.words) > self.max_words:
+                self.words.clear()
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
             words, counts = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
-            found, picked = self._of_words(words.dictionary.to_pylist()), words.indices.to_numpy()
+            found = list(map(self.words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+            picked = words.indices.to_numpy()
         else:
-            found, picked = self._encode(texts.to_pylist()), np.arange(len(texts))
-            counts = np.ones(len(texts), np.int64)
+            found, picked, counts = self._whole(texts.to_pylist()), np.arange(len(texts)), np.ones(len(texts), np.int32)
         # Each text is followed by its end id, taken as one more word.
-        found.append(np.array([self.end_id], self.dtype).tobytes())
-        picked = np.insert(picked.astype(np.int64), np.cumsum(counts, dtype=np.int64), len(found) - 1)
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        begins = np.cumsum(lengths) - lengths
+        found.append(self.end)
+        last_words = np.cumsum(counts, dtype=np.int64)
+        picked = np.insert(picked, last_words, len(found) - 1)
+        lengths = np.fromiter(map(len, found), np.int32, len(found)) // self.dtype.itemsize
+        begins = np.cumsum(lengths, dtype=np.int32) - lengths
         per_word = lengths[picked]
-        ends = np.cumsum(per_word)
-        source = np.repeat(begins[picked] - (ends - per_word), per_word)
-        source += np.arange(len(source))
+        ends = np.cumsum(per_word, dtype=np.int64)
+        source = np.repeat((begins[picked] - (ends - per_word)).astype(np.int32), per_word)
+        source += np.arange(len(source), dtype=np.int32)
         ids = np.frombuffer(b"".join(found), self.dtype)[source]
-        return ids, np.concatenate([[0], ends[np.cumsum(counts + 1, dtype=np.int64) - 1]]) if len(texts) else np.zeros(1, np.int64)
+        return ids, np.concatenate([[0], ends[last_words + np.arange(len(counts))]]).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
