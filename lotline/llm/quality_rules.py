@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from lotline.llm.common import as_bytes, slices, stored
 
+#: Limits of so many groups (some 10 MB) are sent to every executor; more are joined by a shuffle.
+FEW_GROUPS = 50_000
 SPACE, SYMBOLS, CAPITALS = b" \t\n\v\f\r", b"#*$%&|<>", bytes(range(65, 91))
 PHRASE_WORDS = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
@@ -102,8 +104,9 @@ def usual_limits(measured: DataFrame, spread: float, min_docs: int) -> DataFrame
                      for q in (0.25, 0.75))
         return (high + F.greatest((high - low) * spread, F.lit(SLACK[name]))).alias(f"{name}_limit")
 
-    return (sketches.alias("s").join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
-            .select("s.lang", "source", *[limit(name) for name in SHARES]))
+    limits = (sketches.alias("s").join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
+              .select("s.lang", "source", *[limit(name) for name in SHARES]))
+    return F.broadcast(limits) if sketches.count() <= FEW_GROUPS else limits
 
 
 def judge_quality(docs: DataFrame, keep: list[str], spread: float = 3.0, min_docs: int = 200) -> DataFrame:
