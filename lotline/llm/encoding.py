@@ -18,7 +18,12 @@ _PROBE = "Word,  other\nÉTÉ word. It's 12 <b>x</b>\n\nWord*** können!! a | b\
 
 
 class _Spelling(dict):
-    """How a tokenizer's model spells each letter, by code point; for `str.translate`."""
+    """How a tokenizer's model spells each letter, by code point; for `str.translate`.
+
+    `APART` stands for a letter that the tokenizer takes apart, such as one whose lower case has a separate dot.
+    """
+
+    APART = " "
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -29,7 +34,8 @@ class _Spelling(dict):
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         if self.tokenizer.pre_tokenizer:
-            text = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            text = pieces[0][0] if len(pieces) == 1 else self.APART
         self[code] = text
         return text
 
@@ -43,8 +49,8 @@ class _Words(dict):
         self.spelling, self.tokenize = _Spelling(tokenizer), tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and is_normalized("NFC", word):
-            spelled = word.translate(self.spelling)
+        spelled = word.translate(self.spelling) if word.isalpha() and is_normalized("NFC", word) else _Spelling.APART
+        if _Spelling.APART not in spelled and word:
             if spelled != word and spelled.isascii():
                 ids = self[spelled]  # the same word in lower case
             else:

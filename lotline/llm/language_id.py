@@ -44,8 +44,8 @@ def _probabilities(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     total, seen = counts.sum(1, keepdims=True), counts > 0
     kinds = seen.sum(1, keepdims=True)
     left = np.where(seen, 0, shorter)
-    mass = left.sum(1, keepdims=True)
-    escape = left * kinds / np.where(mass > 0, mass * (total + kinds), 1)
+    mass = left.sum(1, keepdims=True) * (total + kinds)
+    escape = left * kinds / np.where(mass > 0, mass, 1)
     return np.where(total > 0, counts / np.maximum(total + kinds, 1) + np.where(total > 0, escape, 0), shorter)
 
 
