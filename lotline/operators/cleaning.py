@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.numbers import percent, round_half_even
+from lotline.functions.numbers import percent
 from lotline.functions.parse import failed_parse, parse_typed
 from lotline.functions.text import SUFFIX_PATTERN, normalized_state, strip
 from lotline.operators.spatial import mark_inside
@@ -221,7 +221,7 @@ def cleaning_counters(annotated: DataFrame, input_columns: int, output_columns:
     and flag totals (on kept rows)."""
     keep = F.col(KEEP)
     has = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()
-    corrected = keep & (F.coalesce(F.col("StateOrProvinceOriginal"), F.lit("")) != F.lit("CA"))
+    corrected = keep & F.col("_inside") & (F.coalesce(F.col("StateOrProvinceOriginal"), F.lit("")) != F.lit("CA"))
     return annotated.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(keep).alias("output_rows"),
@@ -231,7 +231,8 @@ def cleaning_counters(annotated: DataFrame, input_columns: int, output_columns:
         F.lit(input_columns - output_columns).cast("long").alias("dropped_columns"),
         F.count_if(has).alias("rows_with_coordinates"),
         F.count_if(~has).alias("rows_missing_coordinates"),
-        F.count_if(F.col("_inside")).alias("inside_region"),
+        F.count_if((F.col("Latitude") == 0) | (F.col("Longitude") == 0)).alias("rows_with_zero_coordinate"),
+        F.count_if(F.col("Longitude") > 0).alias("rows_with_positive_longitude"),
         F.count_if(has & ~F.col("_inside")).alias("outside_region"),
         F.count_if(keep & F.col("_inside")).alias("kept_by_coordinates"),
         F.count_if(keep & ~F.col("_inside")).alias("kept_by_state_fallback"),
@@ -244,9 +245,9 @@ def cleaning_counters(annotated: DataFrame, input_columns: int, output_columns:
 
 def cleaning_summary(counters: DataFrame, kind: str) -> DataFrame:
     """Long (kind, category, metric, value) view of the counters."""
-    geo = ("rows_with_coordinates", "rows_missing_coordinates", "inside_region", "outside_region",
-           "kept_by_coordinates", "kept_by_state_fallback", "removed_missing_coordinates",
-           "removed_outside_ca_label", "state_labels_corrected")
+    geo = ("rows_with_coordinates", "rows_missing_coordinates", "rows_with_zero_coordinate",
+           "rows_with_positive_longitude", "outside_region", "kept_by_coordinates", "kept_by_state_fallback",
+           "removed_missing_coordinates", "removed_outside_ca_label", "state_labels_corrected")
     cats = ([("rows", m) for m in ("input_rows", "output_rows", "removed_rows")]
             + [("columns", m) for m in ("input_columns", "output_columns", "dropped_columns")]
             + [("geography", m) for m in geo] + [("flags", m) for m in FLAG_TOTALS])
@@ -269,7 +270,3 @@ def cleaning_funnel(counters_by_kind: DataFrame, reasons_by_kind: DataFrame) ->
     total = wide.agg(F.lit("TOTAL").alias("kind"), *[F.sum(c).cast("long").alias(c) for c in sums])
     both = wide.unionByName(total)
     return both.withColumn("removed_percent", percent("removed_rows", "before_rows", digits=2, empty=0.0))
-
-
-def numeric_round(c: Column, digits: int) -> Column:
-    return round_half_even(c, digits)

@@ -42,7 +42,7 @@ def market_metrics(df: DataFrame) -> DataFrame:
 
 def _joined_sorted(values: Column) -> Column:
     kept = F.array_sort(F.array_distinct(F.filter(values, lambda x: x != F.lit(""))))
-    return F.nullif(F.array_join(kept, " | "), F.lit(""))
+    return F.array_join(kept, " | ")
 
 
 def point_districts(points: DataFrame, edges: DataFrame, layers: Sequence[str] = DISTRICT_LAYERS) -> DataFrame:

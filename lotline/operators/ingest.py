@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.text import SUFFIX_PATTERN, base_column_name, strip
+from lotline.operators.checks import require_columns
 from lotline.rules import KINDS, RESIDENTIAL
 
 # `<kind>_export_YYYYMM.csv` or `<kind>_export_YYYYMM_filled.csv`, exactly.
@@ -83,10 +84,11 @@ def residential_mask(col: str = "PropertyType", value: str = RESIDENTIAL):
 
 
 def residential_filter(df: DataFrame, col: str = "PropertyType", value: str = RESIDENTIAL) -> DataFrame:
-    """Rows whose trimmed property type is exactly `value`; the stored text is untouched."""
-    if col not in df.columns:
-        return df.limit(0)
-    return df.where(residential_mask(col, value))
+    """Rows whose trimmed property type is exactly `value`; the stored text is untouched.
+
+    Without the column no row could be told apart, so that is an error.
+    """
+    return require_columns(df, [col]).where(residential_mask(col, value))
 
 
 def duplicate_candidates(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -121,17 +123,21 @@ def duplicate_column_report(df: DataFrame, kind: str | None = None) -> DataFrame
     return agg.select(F.inline(rows)).select(kind_col.alias("kind"), "column", "base", "equal")
 
 
-def verify_and_drop_duplicates(df: DataFrame, kind: str | None = None) -> tuple[DataFrame, list[str]]:
-    """Drop suffixed copies equal to their base; raise naming any that differ.
+def verified_duplicates(df: DataFrame, kind: str | None = None) -> DataFrame:
+    """`duplicate_column_report`, or an error naming the copies that differ from their base.
 
-    Collects only the one-row aggregate of the check.
+    Collects one row per suffixed column.
     """
-    report = duplicate_column_report(df, kind).collect()
-    bad = [(r["column"], r["base"]) for r in report if not r["equal"]]
-    if bad:
-        names = ", ".join(f"{c} != {b}" for c, b in bad)
-        raise DuplicateColumnMismatch(f"suffixed columns differ from their base: {names}")
-    removed = sorted(r["column"] for r in report)
+    report = duplicate_column_report(df, kind)
+    rows = report.collect()
+    if bad := [f"{r['column']} != {r['base']}" for r in rows if not r["equal"]]:
+        raise DuplicateColumnMismatch(f"suffixed columns differ from their base: {', '.join(bad)}")
+    return df.sparkSession.createDataFrame(rows, report.schema)
+
+
+def verify_and_drop_duplicates(df: DataFrame, kind: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Drop suffixed copies equal to their base; raise naming any that differ."""
+    removed = sorted(r["column"] for r in verified_duplicates(df, kind).collect())
     return df.drop(*removed), removed
 
 

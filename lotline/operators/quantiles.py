@@ -2,59 +2,32 @@
 
 Spark's `percentile` keeps every value of a group in one aggregation buffer,
 so a global fence over a whole dataset (one group) or a hot segment (a third
-of all rows) lands in a single task. This operator finds the needed order
-statistics by radix selection instead:
-
-1. Collapse the input to distinct `(group, value)` pairs with a weight. This is
-   one shuffle with map-side combining; repeated prices shrink a lot. The
-   result is checkpointed (reliably, to the checkpoint folder) and every later
-   step reads it.
-Groups whose distinct-value count is at most `SORT_LIMIT` (checked on the
-small per-group table) are resolved with one bounded window per group over
-the sorted distinct values. Larger groups take the radix path:
-
-2. Level 1: split each group's value range into `buckets` equal-width buckets,
-   count the weight per bucket, and find the bucket holding each needed rank
-   with a running sum over at most `buckets` rows per group.
-3. Level 2: split each chosen bucket again the same way.
-4. Final: sort only the distinct values of each chosen level-2 bucket.
-
-All steps are aggregations, equi-joins on the group key and windows bounded by
-the bucket count, so no task ever holds a whole group. Interpolation follows
-the linear rule at rank (n - 1) * p, written as NumPy writes it.
+of all rows) lands in a single task. This operator ranks values over many:
+
+1. Collapse the input to distinct `(group, value)` pairs with a weight, and
+   deal them out in ranges of group and value. The result is checkpointed, and
+   every later step reads it.
+2. Sum the weights per group and range. A running sum over a group's ranges
+   tells which of them holds each needed rank.
+3. Sort only those ranges to find the values.
+
+No task holds more than one range. Interpolation follows the linear rule at
+rank (n - 1) * p, written as NumPy writes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import lerp
 from lotline.session import checkpoint_root
 
-DEFAULT_BUCKETS = 1 << 16
-# Groups with at most this many distinct values are resolved with one window
-# per group over the distinct values (a bounded sort); larger groups go
-# through the radix passes.
-SORT_LIMIT = 1 << 20
-
-
-def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    width = hi - lo
-    raw = F.floor((v - lo) / width * F.lit(float(buckets)))
-    top = F.lit(buckets - 1).cast("long")
-    return (
-        F.when(v.isNull() | lo.isNull() | (width <= 0) | (v <= lo), F.lit(0).cast("long"))
-        .when(v >= hi, top)
-        .otherwise(F.least(F.greatest(raw.cast("long"), F.lit(0).cast("long")), top))
-    )
-
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                    buckets: int = DEFAULT_BUCKETS, count_name: str | None = None,
-                    sort_limit: int = SORT_LIMIT, ranks: Mapping[str, object] | None = None) -> DataFrame:
+                    count_name: str | None = None, ranks: Mapping[str, object] | None = None) -> DataFrame:
     """One row per group of `keys` with a column per entry of `probs`.
 
     Null and NaN values are ignored; a group with no values gets no row.
@@ -68,14 +41,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     v = F.col(value)
     data = df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # Step 1: distinct values with weights, checkpointed to the cluster's
-    # checkpoint folder: every later pass reads this compact table, and the
-    # plans of nested quantile reports stay small.
     checkpoint_root(df.sparkSession)
-    dv = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
-    finite = F.when(F.abs(F.col("_v")) != F.lit(float("inf")), F.col("_v"))
-    stats = dv.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.min(finite).alias("_lo"),
-                                  F.max(finite).alias("_hi"), F.count(F.lit(1)).alias("_d"))
+    dv = (data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
+          .repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    ranges = dv.groupBy(*keys, "_range").agg(F.sum("_w").alias("_c"))
+    stats = ranges.groupBy(*keys).agg(F.sum("_c").alias("_n"))
 
     # Ranks to find: floor and ceil of (n - 1) * p for every p, plus exact ranks.
     parts = []
@@ -97,70 +67,23 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         targets = targets.unionByName(extra)
     wanted = targets.select(*keys, F.explode(F.array("_r_lo", "_r_hi")).alias("_rank")).distinct()
 
-    # The size check reads one number from the small per-group table.
-    largest = stats.agg(F.max("_d")).collect()[0][0] or 0
-    if largest <= sort_limit:
-        values = _sorted_values(dv, wanted, keys)
-    else:
-        values = _radix_values(dv, stats, wanted, keys, buckets)
-    return _interpolate(targets, values, keys, names, count_name)
+    return _interpolate(targets, _values_at(dv, ranges, wanted, keys), keys, names, count_name)
 
 
-def _sorted_values(dv: DataFrame, wanted: DataFrame, keys: list) -> DataFrame:
-    """Order statistics from a running weight over each group's sorted distinct values.
+def _held(ranks: DataFrame, counted: DataFrame, keys: list, order: str, rank: str, weight: str) -> DataFrame:
+    """Each rank with the row of `counted` that holds it, and `_start`, the weight before that row."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counted.withColumn("_end", F.sum(weight).over(so_far)).withColumn("_start", F.col("_end") - F.col(weight))
+    return ranks.join(placed, keys).where((F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end")))
 
-    Used only when every group has at most `SORT_LIMIT` distinct values, so a
-    window partition is bounded.
-    """
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = dv.withColumn("_end", F.sum("_w").over(w)).withColumn("_start", F.col("_end") - F.col("_w"))
-    hit = wanted.join(cum, keys).where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
-    return hit.select(*keys, "_rank", F.col("_v").alias("_val"))
-
-
-def _radix_values(dv: DataFrame, stats: DataFrame, ranks: DataFrame, keys: list, buckets: int) -> DataFrame:
-    """Order statistics by two radix levels and a final sort of the chosen buckets."""
-    # Level 1.
-    l1 = dv.join(stats.select(*keys, "_lo", "_hi"), keys).withColumn(
-        "_b1", _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets))
-    h1 = l1.groupBy(*keys, "_b1").agg(F.sum("_w").alias("_c"), F.min("_v").alias("_mn"),
-                                     F.max("_v").alias("_mx"))
-    w1 = Window.partitionBy(*keys).orderBy("_b1").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h1 = h1.withColumn("_end", F.sum("_c").over(w1)).withColumn("_start", F.col("_end") - F.col("_c"))
-    hit1 = ranks.join(h1, keys).where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
-    hit1 = hit1.select(*keys, "_rank", "_b1", (F.col("_rank") - F.col("_start")).alias("_r1"),
-                       F.col("_mn").alias("_mn1"), F.col("_mx").alias("_mx1"))
-    done1 = hit1.where(F.col("_mn1") == F.col("_mx1")).select(*keys, "_rank", F.col("_mn1").alias("_val"))
-    open1 = hit1.where(F.col("_mn1") != F.col("_mx1"))
-
-    # Level 2, inside the level-1 buckets that still hold several values.
-    sel1 = open1.select(*keys, "_b1", "_mn1", "_mx1").distinct()
-    l2 = l1.select(*keys, "_v", "_w", "_b1").join(sel1, [*keys, "_b1"]).withColumn(
-        "_b2", _bucket(F.col("_v"), F.col("_mn1"), F.col("_mx1"), buckets))
-    h2 = l2.groupBy(*keys, "_b1", "_b2").agg(F.sum("_w").alias("_c"), F.min("_v").alias("_mn"),
-                                            F.max("_v").alias("_mx"))
-    w2 = Window.partitionBy(*keys, "_b1").orderBy("_b2").rowsBetween(Window.unboundedPreceding,
-                                                                      Window.currentRow)
-    h2 = h2.withColumn("_end", F.sum("_c").over(w2)).withColumn("_start", F.col("_end") - F.col("_c"))
-    hit2 = open1.select(*keys, "_rank", "_b1", "_r1").join(h2, [*keys, "_b1"]).where(
-        (F.col("_start") <= F.col("_r1")) & (F.col("_r1") < F.col("_end")))
-    hit2 = hit2.select(*keys, "_rank", "_b1", "_b2", (F.col("_r1") - F.col("_start")).alias("_r2"),
-                       F.col("_mn").alias("_mn2"), F.col("_mx").alias("_mx2"))
-    done2 = hit2.where(F.col("_mn2") == F.col("_mx2")).select(*keys, "_rank", F.col("_mn2").alias("_val"))
-    open2 = hit2.where(F.col("_mn2") != F.col("_mx2"))
-
-    # Final: sort the distinct values of each remaining level-2 bucket.
-    sel2 = open2.select(*keys, "_b1", "_b2").distinct()
-    l3 = l2.select(*keys, "_v", "_w", "_b1", "_b2").join(sel2, [*keys, "_b1", "_b2"])
-    w3 = Window.partitionBy(*keys, "_b1", "_b2").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-    l3 = l3.withColumn("_end", F.sum("_w").over(w3)).withColumn("_start", F.col("_end") - F.col("_w"))
-    done3 = open2.select(*keys, "_rank", "_b1", "_b2", "_r2").join(l3, [*keys, "_b1", "_b2"]).where(
-        (F.col("_start") <= F.col("_r2")) & (F.col("_r2") < F.col("_end"))).select(
-        *keys, "_rank", F.col("_v").alias("_val"))
 
-    values = done1.unionByName(done2).unionByName(done3)
-    return values
+def _values_at(dv: DataFrame, ranges: DataFrame, wanted: DataFrame, keys: list) -> DataFrame:
+    """The value at each wanted rank: first the range that holds it, then the value within."""
+    found = _held(wanted, ranges, keys, "_range", "_rank", "_c").select(
+        *keys, "_range", "_rank", (F.col("_rank") - F.col("_start")).alias("_within"))
+    inside = dv.join(found.select(*keys, "_range").distinct(), [*keys, "_range"], "left_semi")
+    return _held(found, inside, [*keys, "_range"], "_v", "_within", "_w").select(
+        *keys, "_rank", F.col("_v").alias("_val"))
 
 
 def _interpolate(targets: DataFrame, values: DataFrame, keys: list, names, count_name) -> DataFrame:
@@ -175,17 +98,16 @@ def _interpolate(targets: DataFrame, values: DataFrame, keys: list, names, count
     return resolved.groupBy(*keys).agg(*aggs)
 
 
-def exact_medians_long(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str],
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_medians_long(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Medians of several measures per group in one job.
 
-    Returns `keys + (measure, median)` rows; measures are unpivoted so the
-    radix passes run once for all of them.
+    Returns `keys + (measure, median)` rows; measures are unpivoted so that
+    all are ranked at once.
     """
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(out).alias("m"), F.col(src).cast("double").alias("v")) for out, src in measures.items()
     ])).alias("_mv")).select(*keys, F.col("_mv.m").alias("_measure"), F.col("_mv.v").alias("_value"))
-    q = exact_quantiles(long, [*keys, "_measure"], "_value", {"median": 0.5}, buckets=buckets)
+    q = exact_quantiles(long, [*keys, "_measure"], "_value", {"median": 0.5})
     return q
 
 

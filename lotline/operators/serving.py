@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.dates import month_start, yyyymm
 from lotline.functions.text import clean_text, null_safe_key, strip
 from lotline.rules import (ACTIVITY_COLUMNS, ACTIVITY_TYPES, DATASET_LABELS, EVENT_DATE, EXTRACT_COLUMNS,
-                           SERVING_TEXT, serving_fields)
+                           SERVED_COLUMNS)
 
 KEY = "_key"
 
@@ -48,19 +48,18 @@ def latest_version(eligible: DataFrame, kind: str) -> DataFrame:
 
 
 def serving_projection(latest: DataFrame, kind: str) -> DataFrame:
-    """Allow-listed fields, blank text to null, plus AnalysisMonth, AnalysisYrMo and Dataset."""
-    fields = serving_fields(kind)
+    """The `SERVED_COLUMNS`, blank text to null, plus AnalysisMonth, AnalysisYrMo and Dataset.
 
-    def value(c):
-        if c not in latest.columns:
-            return F.lit(None).cast("string").alias(c)
-        return clean_text(c).alias(c) if c in SERVING_TEXT else F.col(c)
+    A column that the exports lack is null.
+    """
+    def served(name, dtype):
+        value = F.lit(None) if name not in latest.columns else clean_text(name) if dtype == "string" else F.col(name)
+        return value.cast(dtype).alias(name)
 
-    ev = F.col(EVENT_DATE[kind])
-    extra = [month_start(ev).alias("AnalysisMonth"), yyyymm(ev).alias("AnalysisYrMo"),
-             F.lit(DATASET_LABELS[kind]).alias("Dataset")]
-    cols = [value(fields[0]), *extra, *[value(c) for c in fields[1:]]]
-    return latest.select("kind", "src_pos", *cols)
+    event = F.col(EVENT_DATE[kind])
+    return latest.select(
+        "kind", "src_pos", F.lit(DATASET_LABELS[kind]).alias("Dataset"), month_start(event).alias("AnalysisMonth"),
+        yyyymm(event).alias("AnalysisYrMo"), *[served(*column) for column in SERVED_COLUMNS[kind]])
 
 
 def activity_rows(served: DataFrame, kind: str) -> DataFrame:
@@ -94,14 +93,16 @@ def market_activity(served_sold: DataFrame, served_listing: DataFrame) -> DataFr
 def serving_audit(flagged: DataFrame, eligible: DataFrame, served: DataFrame, kind: str) -> DataFrame:
     """Source = served + duplicate versions + rule-excluded, with keys, dates and month span."""
     src = flagged.agg(F.count(F.lit(1)).alias("source_rows")).withColumn("kind", F.lit(kind))
-    elig = eligible.agg(F.count(F.lit(1)).alias("eligible_rows")).withColumn("kind", F.lit(kind))
     key = F.nullif(strip("ListingKey"), F.lit(""))
+    # Counted from the rows themselves, so that the sum can fail: versions beyond one per key, and rows left out.
+    elig = eligible.agg(F.count(F.lit(1)).alias("eligible_rows"),
+                        (F.count(key) - F.count_distinct(key)).alias("duplicate_versions")).withColumn("kind", F.lit(kind))
+    left_out = (flagged.select("src_pos").join(eligible.select("src_pos"), "src_pos", "left_anti")
+                .agg(F.count(F.lit(1)).alias("excluded_rows")).withColumn("kind", F.lit(kind)))
     srv = served.agg(F.count(F.lit(1)).alias("served_rows"), F.count_distinct(key).alias("distinct_keys"),
                      F.count("AnalysisMonth").alias("dated_rows"), F.min("AnalysisMonth").alias("first_month"),
                      F.max("AnalysisMonth").alias("last_month")).withColumn("kind", F.lit(kind))
-    out = src.join(elig, "kind").join(srv, "kind")
-    out = out.withColumns({"excluded_rows": F.col("source_rows") - F.col("eligible_rows"),
-                           "duplicate_versions": F.col("eligible_rows") - F.col("served_rows")})
+    out = src.join(elig, "kind").join(left_out, "kind").join(srv, "kind")
     out = out.withColumn("reconciles", F.col("source_rows") == (F.col("served_rows") + F.col("duplicate_versions")
                                                                 + F.col("excluded_rows")))
     return out.select("kind", "source_rows", "eligible_rows", "excluded_rows", "duplicate_versions", "served_rows",

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 DEFAULT_BAND = 0.1
 # Distance (in degrees) within which a point counts as lying on an edge.
 EDGE_TOLERANCE = 1e-9
-# A banded edge table up to this many rows is broadcast; larger ones are
+# A banded edge table up to this size is broadcast; larger ones are
 # shuffle-joined on the band number.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 << 20
+EDGE_BYTES, ROW_BYTES = 48, 200
 
 _POLYGON = "array<array<array<double>>>"
 _MULTI = "array<array<array<array<double>>>>"
@@ -106,13 +107,14 @@ def inside_expr(edges: Column, px: Column, py: Column, inclusive: bool = True) -
     return (odd | on_boundary(edges, px, py)) if inclusive else odd
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a derived polygon table only when its row count is under `max_rows`.
+def checked_broadcast(bands: DataFrame, edges: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a banded polygon table only when all its rows and edges take at most `max_bytes`.
 
-    The count runs on the small polygon side only. Beyond the bound the table
-    is left to a shuffle join, which adaptive execution can split on skew.
+    The sum runs on the polygon side only. Beyond the bound the table is left
+    to a shuffle join, which adaptive execution can split on skew.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = bands.agg(F.sum(F.size(edges) * EDGE_BYTES + ROW_BYTES)).first()[0] or 0
+    return F.broadcast(bands) if size <= max_bytes else bands
 
 
 def valid_point(lon: Column, lat: Column) -> Column:
@@ -134,7 +136,7 @@ def mark_inside(rows: DataFrame, region_edges: DataFrame, lon: str = "Longitude"
         "min_x", "max_x", "min_y", "max_y")
     px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
     keyed = rows.withColumn("_band", F.when(valid_point(px, py), band_of(py, band)))
-    joined = keyed.join(checked_broadcast(bands), "_band", "left")
+    joined = keyed.join(checked_broadcast(bands, "_edges"), "_band", "left")
     in_box = (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y"))
     flag = F.coalesce(F.when(F.col("_edges").isNotNull() & in_box,
                              inside_expr(F.col("_edges"), px, py, inclusive)), F.lit(False))
@@ -151,7 +153,7 @@ def point_feature_matches(points: DataFrame, feature_edges: DataFrame, feature_c
     bands = banded_edges(feature_edges, [*feature_cols, "part"], band)
     px, py = F.col(lon), F.col(lat)
     keyed = points.where(valid_point(px, py)).withColumn("band", band_of(py, band))
-    cand = keyed.join(checked_broadcast(bands), "band").where(
+    cand = keyed.join(checked_broadcast(bands, "edges"), "band").where(
         (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y")))
     hits = cand.where(inside_expr(F.col("edges"), px, py, inclusive=True))
     return hits.select(lon, lat, *feature_cols).distinct()

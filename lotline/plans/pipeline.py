@@ -21,6 +21,7 @@ real sizes. Everything else stays lazy.
 from __future__ import annotations
 
 import threading
+import uuid
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 
@@ -77,14 +78,13 @@ class ExportPipeline:
 
     def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write a stage table under the work folder (once per name) and read it back."""
-        def write():
-            path = f"{self.work_dir}/{name}"
-            w = df.write.mode("errorifexists")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(path)
-            return read_stored(self.spark, path, df)
-        return self._once(("store", name), write)
+        return self._once(("store", name), lambda: read_stored(self.spark, self._write(name, df, partition_by), df))
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
+        """Each attempt has a folder of its own, so a failed one never blocks the next."""
+        path = f"{self.work_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by or ()).parquet(path)
+        return path
 
     # --------------------------------------------------------------- sources
     def raw(self, kind: str) -> DataFrame:
@@ -195,6 +195,16 @@ class ExportPipeline:
     def clean(self, kind: str) -> DataFrame:
         return outliers.analysis_clean(self.flagged(kind))
 
+    def reconciled(self, kind: str) -> DataFrame:
+        """The written outlier tables checked against their source; a failed check raises."""
+        def build():
+            written = self.store(f"analysis_clean/{kind}", self.clean(kind))
+            check = self.report("outlier_reconcile", kind, outliers.outlier_reconcile(
+                self.featured(kind), self.flagged(kind), written, kind))
+            outliers.gate_reconcile(check)
+            return check
+        return self._once(("reconciled", kind), build)
+
     # --------------------------------------------------------------- serving
     def eligible(self, kind: str) -> DataFrame:
         return outliers.dashboard_eligible(self.flagged(kind), OUTLIER_RULES[kind])
@@ -250,8 +260,8 @@ class ExportPipeline:
             return out
         return self._once(("run_combine", kind), build)
 
-    def run_enrich(self, kind: str, fail_on_unmatched: bool = False) -> DataFrame:
-        """Monthly rates (unique months checked), enriched rows and audit written; optional gate."""
+    def run_enrich(self, kind: str, fail_on_unmatched: bool = True) -> DataFrame:
+        """Monthly rates (unique months checked), enriched rows and audit written, then the gate applied."""
         def build():
             self.run_combine(kind)
             out = self.enriched(kind)
@@ -265,7 +275,7 @@ class ExportPipeline:
     def run_clean(self, kind: str) -> DataFrame:
         """Sparse columns profiled before filtering, cleaned rows and cleaning reports written."""
         def build():
-            self.run_enrich(kind)
+            self.run_enrich(kind, fail_on_unmatched=False)
             self.report("drop_sparse_columns", kind, self.sparse_report(kind))
             out = self.cleaned(kind)
             self.report("cleaning_summary", kind, cleaning.cleaning_summary(self.cleaning_counters(kind), kind))
@@ -296,13 +306,10 @@ class ExportPipeline:
             rule = OUTLIER_RULES[kind]
             self.report("iqr_thresholds", kind, self.thresholds(kind))
             flagged = self.flagged(kind)
-            clean = self.store(f"analysis_clean/{kind}", self.clean(kind))
             self.report("flag_summary", kind, outliers.flag_summary(flagged, rule, kind))
             self.report("reason_combinations", kind, outliers.reason_combinations(flagged, kind))
             self.report("before_after", kind, outliers.before_after(flagged, rule, kind))
-            check = self.report("outlier_reconcile", kind, outliers.outlier_reconcile(
-                self.featured(kind), flagged, clean, kind))
-            outliers.gate_reconcile(check)
+            self.reconciled(kind)
             return flagged
         return self._once(("run_outliers", kind), build)
 
@@ -321,9 +328,19 @@ _PIPELINES: dict = {}
 _PIPELINES_GUARD = threading.Lock()
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> int | None:
+    """A number that changes when a file of the data folder is added, replaced or removed."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(data_dir))
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def pipeline_for(spark: SparkSession, data_dir: str) -> ExportPipeline:
-    """The session's pipeline over `data_dir`, reused so reports share stage tables."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The session's pipeline over `data_dir`, reused so reports share stage tables.
+
+    When files have landed since, a new one takes its place.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_state(spark, data_dir))
     with _PIPELINES_GUARD:
         if key not in _PIPELINES:
             _PIPELINES[key] = ExportPipeline(spark, data_dir)

@@ -15,7 +15,7 @@ from lotline.operators import (cleaning, dashboard, explore, features, ingest, o
                                rates, reports, serving)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
-from lotline.rules import DATE_FIELDS, KINDS, NUMERIC_FIELDS, OUTLIER_RULES
+from lotline.rules import KINDS, OUTLIER_RULES
 from lotline.sources import geo, pages
 from lotline.sources.landed import read_export_rows, read_table
 
@@ -24,10 +24,6 @@ def _p(spark: SparkSession, data_dir: str) -> ExportPipeline:
     return pipeline_for(spark, data_dir)
 
 
-def _cols(df: DataFrame, *names: str) -> DataFrame:
-    return df.select(*[F.col(n) if n in df.columns else F.lit(None).alias(n) for n in names])
-
-
 # ---------------------------------------------------------------- sources
 def extract_landed_pages(spark, data_dir):
     """Records of the landed pages, as written partitioned by kind and request month."""
@@ -55,7 +51,7 @@ def ingest_row_counts(spark, data_dir):
 
 
 def drop_duplicate_columns(spark, data_dir):
-    return each_kind(lambda k: ingest.duplicate_column_report(read_export_rows(spark, data_dir, k), k))
+    return each_kind(lambda k: ingest.verified_duplicates(read_export_rows(spark, data_dir, k), k))
 
 
 def residential_filter(spark, data_dir):
@@ -175,6 +171,7 @@ def explore_market(spark, data_dir):
     def pack(name, df):
         return df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
     parts = [pack("numeric_distribution", numeric_distribution(spark, data_dir)),
+             pack("trimmed_histogram", trimmed_histogram(spark, data_dir)),
              pack("boxplot_stats", boxplot_stats(spark, data_dir)),
              pack("market_summary", market_summary(spark, data_dir)),
              pack("county_prices", county_prices(spark, data_dir))]
@@ -200,7 +197,7 @@ def period_slice(spark, data_dir, first: str = "2024-01", last: str = "2024-12")
 
 def enrich_with_rates(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: p.run_enrich(k).select("kind", "src_pos", "year_month", "rate_30yr_fixed"))
+    return each_kind(lambda k: p.run_enrich(k, fail_on_unmatched=False).select("kind", "src_pos", "year_month", "rate_30yr_fixed"))
 
 
 def enrichment_audit(spark, data_dir):
@@ -428,7 +425,7 @@ def key_order_check(spark, data_dir):
 
 def outlier_reconcile(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: outliers.outlier_reconcile(p.featured(k), p.flagged(k), p.clean(k), k))
+    return each_kind(p.reconciled)
 
 
 def flagged_sample(spark, data_dir):
@@ -569,12 +566,12 @@ def top_segments(spark, data_dir):
 def require_columns(spark, data_dir, required=("ClosePrice", "OriginalListPrice", "LivingArea", "CloseDate",
                                               "ListingContractDate", "PurchaseContractDate", "Latitude",
                                               "Longitude", "BuyerOfficeName", "PoolPrivateYN")):
-    """Absent required columns of the listing export table."""
-    return absent_columns_frame(read_export_rows(spark, data_dir, "listing"), required)
+    """Required columns that an export table lacks, of either kind, by name."""
+    return each_kind(lambda k: absent_columns_frame(read_export_rows(spark, data_dir, k), required)).distinct().orderBy("column")
 
 
 def quality_scorecard(spark, data_dir):
-    """Six data-quality checks with record counts, plus headline facts."""
+    """Six data-quality checks with record counts and status; then headline rows, medians and shares."""
     p = _p(spark, data_dir)
     sold = p.combined("sold")
     close, dom = parse_double("ClosePrice"), parse_double("DaysOnMarket")
@@ -589,20 +586,21 @@ def quality_scorecard(spark, data_dir):
                     for n in checks.columns])
     rows = checks.select(F.lit("sold").alias("dataset"), F.inline(arr))
     audit = each_kind(p.enrichment_audit)
-    rate_rows = audit.select(F.col("kind").alias("dataset"), F.lit("rate_unmatched").alias("check"),
-                             F.col("unmatched").cast("long").alias("records"))
-    # Six checks: five value and date checks on sales and the rate match of each dataset.
+    rate_rows = audit.agg(F.lit("all").alias("dataset"), F.lit("rate_unmatched").alias("check"),
+                          F.sum("unmatched").cast("long").alias("records"))
     out = rows.unionByName(rate_rows).withColumn(
         "status", F.when(F.col("records") > 0, F.lit("Review")).otherwise(F.lit("Pass")))
     lowest = audit.agg(F.min("match_percent").alias("value")).select(
         F.lit("all").alias("dataset"), F.lit("lowest_rate_match_percent").alias("check"),
         F.lit(None).cast("long").alias("records"), F.lit(None).cast("string").alias("status"), "value")
-    return out.withColumn("value", F.col("records").cast("double")).unionByName(lowest)
-
-
-# ---------------------------------------------------------------- reports
-def typed_columns(kind_df: DataFrame) -> list[str]:
-    return [c for c in (*DATE_FIELDS, *NUMERIC_FIELDS) if c in kind_df.columns]
+    facts = market_summary(spark, data_dir).where(F.col("metric").rlike("median|share|percent")).select(
+        "dataset", F.col("metric").alias("check"), F.lit(None).cast("long").alias("records"),
+        F.lit(None).cast("string").alias("status"), "value")
+    rows = each_kind(lambda k: p.combined(k).agg(
+        F.lit(k).alias("dataset"), F.lit("residential_rows").alias("check"), F.count("*").alias("records"),
+        F.lit(None).cast("string").alias("status"), F.count("*").cast("double").alias("value")))
+    return (out.withColumn("value", F.col("records").cast("double")).unionByName(lowest)
+            .unionByName(rows).unionByName(facts))
 
 
 # ------------------------------------------------------ publish, refresh

@@ -1,7 +1,7 @@
 """Full refresh: every stage from landed files to the published extract.
 
 Restartable: each stage table is written to a fresh attempt folder and then
-registered in a small stage log (an append-only Parquet table). A restarted
+registered in a small stage log, one Parquet folder per entry. A restarted
 run over the same output folder reads the log and reuses every registered
 stage instead of recomputing it, so a stop never double-counts: stages are
 replaced whole, never appended to.
@@ -34,23 +34,19 @@ class ResumablePipeline(ExportPipeline):
 
     def _read_log(self) -> dict:
         try:
-            rows = self.spark.read.parquet(self.log_path).collect()
+            rows = self.spark.read.parquet(f"{self.log_path}/*").collect()
         except AnalysisException:
             return {}
         return {r["stage"]: r["path"] for r in rows}
 
     def store(self, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        if name in self._done:
-            return read_stored(self.spark, self._done[name], df)
-        path = f"{self.work_dir}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-        w = df.write
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        self.spark.createDataFrame([(name, path)], "stage string, path string").write.mode("append").parquet(
-            self.log_path)
-        self._done[name] = path
-        return read_stored(self.spark, path, df)
+        if name not in self._done:
+            path = self._write(name, df, partition_by)
+            # One folder per entry: stages of both datasets are logged at the same time.
+            self.spark.createDataFrame([(name, path)], "stage string, path string").write.parquet(
+                f"{self.log_path}/{uuid.uuid4().hex}")
+            self._done[name] = path
+        return read_stored(self.spark, self._done[name], df)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,

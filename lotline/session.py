@@ -38,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Taken from `spark.checkpoint.dir` (or the context's checkpoint folder).
-    When neither is set, a folder under the session's warehouse location is
-    used and registered as the checkpoint folder, so checkpoints and stage
-    tables land on the same shared storage.
+    When neither is set, a session on one machine uses a folder under its
+    warehouse location. On a cluster that folder could be local to each
+    machine, so there the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_lotline_checkpoints"
         sc.setCheckpointDir(root)

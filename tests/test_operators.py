@@ -65,12 +65,10 @@ def test_exact_quantiles_on_a_hot_group(spark):
     vals = [float(x) for x in rng.integers(1, 5000, 3000)] + [777.0] * 2000
     rows = [("hot", v) for v in vals] + [("cold", 1.0), ("cold", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    for limit in (0, 1 << 20):
-        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q": 0.37, "m": 0.5}, buckets=32,
-                                                  sort_limit=limit).collect()}
-        assert got["hot"]["q"] == np.quantile(vals, 0.37)
-        assert got["hot"]["m"] == np.quantile(vals, 0.5)
-        assert got["cold"]["m"] == 2.0
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q": 0.37, "m": 0.5}).collect()}
+    assert got["hot"]["q"] == np.quantile(vals, 0.37)
+    assert got["hot"]["m"] == np.quantile(vals, 0.5)
+    assert got["cold"]["m"] == 2.0
 
 
 def test_monthly_file_select_and_missing_months(spark):
