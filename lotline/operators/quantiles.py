@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import lerp
@@ -47,55 +47,37 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     ranges = dv.groupBy(*keys, "_range").agg(F.sum("_w").alias("_c"))
     stats = ranges.groupBy(*keys).agg(F.sum("_c").alias("_n"))
 
-    # Ranks to find: floor and ceil of (n - 1) * p for every p, plus exact ranks.
-    parts = []
-    if probs:
-        prob_arr = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-                             for name, p in probs.items()])
-        parts.append(
-            stats.select(*keys, "_n", F.explode(prob_arr).alias("_t"))
-            .select(*keys, "_n", F.col("_t.name").alias("_name"),
-                    ((F.col("_n") - 1).cast("double") * F.col("_t.p")).alias("_pos"))
-            .select(*keys, "_n", "_name", "_pos", F.floor("_pos").cast("long").alias("_r_lo"),
-                    F.ceil("_pos").cast("long").alias("_r_hi")))
-    for name, fn in rank_fns.items():
-        r = F.least(F.greatest(fn(F.col("_n")).cast("long"), F.lit(0).cast("long")), F.col("_n") - 1)
-        parts.append(stats.select(*keys, "_n", F.lit(name).alias("_name"), r.cast("double").alias("_pos"),
-                                  r.alias("_r_lo"), r.alias("_r_hi")))
-    targets = parts[0]
-    for extra in parts[1:]:
-        targets = targets.unionByName(extra)
-    wanted = targets.select(*keys, F.explode(F.array("_r_lo", "_r_hi")).alias("_rank")).distinct()
-
-    return _interpolate(targets, _values_at(dv, ranges, wanted, keys), keys, names, count_name)
-
-
-def _held(ranks: DataFrame, counted: DataFrame, keys: list, order: str, rank: str, weight: str) -> DataFrame:
-    """Each rank with the row of `counted` that holds it, and `_start`, the weight before that row."""
+    # Positions to find: (n - 1) * p for every p, plus exact ranks. A position between two ranks needs both.
+    n = F.col("_n")
+    asked = [(name, (n - 1).cast("double") * float(p)) for name, p in probs.items()]
+    asked += [(name, F.least(F.greatest(fn(n).cast("long"), F.lit(0)), n - 1).cast("double"))
+              for name, fn in rank_fns.items()]
+    wanted = stats.select(*keys, "_n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_name"), at.alias("_at")) for name, at in asked]))).select(
+        *keys, "_n", "_name", "_at", F.explode(F.array_distinct(F.array(
+            F.floor("_at").cast("long"), F.ceil("_at").cast("long")))).alias("_rank"))
+
+    # First the range that holds each rank, then the value within it.
+    in_range = wanted.join(_running(ranges, keys, "_range", "_c"), keys).where(
+        (F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
+    searched = in_range.groupBy(*keys, "_range").agg(F.collect_list(F.struct(  # no more than two ranks per name
+        (F.col("_rank") - F.col("_start")).alias("within"), "_name", "_at", "_n")).alias("_asked"))
+    values = _running(dv.join(searched, [*keys, "_range"]), [*keys, "_range"], "_v", "_w").select(
+        *keys, "_v", F.inline(F.filter("_asked", lambda x: (x["within"] >= F.col("_start")) & (x["within"] < F.col("_end")))))
+
+    def quantile(name: str) -> Column:
+        low, high, at = (f(F.when(F.col("_name") == name, F.col(c)))
+                         for f, c in ((F.min, "_v"), (F.max, "_v"), (F.max, "_at")))
+        return F.when(low == high, low).otherwise(lerp(low, high, at - F.floor(at))).alias(name)
+
+    counts = [F.max("_n").alias(count_name)] if count_name else []
+    return values.groupBy(*keys).agg(*map(quantile, names), *counts)
+
+
+def _running(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+    """Add the weight before each row (`_start`) and up to it (`_end`), within `keys`."""
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = counted.withColumn("_end", F.sum(weight).over(so_far)).withColumn("_start", F.col("_end") - F.col(weight))
-    return ranks.join(placed, keys).where((F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end")))
-
-
-def _values_at(dv: DataFrame, ranges: DataFrame, wanted: DataFrame, keys: list) -> DataFrame:
-    """The value at each wanted rank: first the range that holds it, then the value within."""
-    found = _held(wanted, ranges, keys, "_range", "_rank", "_c").select(
-        *keys, "_range", "_rank", (F.col("_rank") - F.col("_start")).alias("_within"))
-    inside = dv.join(found.select(*keys, "_range").distinct(), [*keys, "_range"], "left_semi")
-    return _held(found, inside, [*keys, "_range"], "_v", "_within", "_w").select(
-        *keys, "_rank", F.col("_v").alias("_val"))
-
-
-def _interpolate(targets: DataFrame, values: DataFrame, keys: list, names, count_name) -> DataFrame:
-    lo_vals = values.select(*keys, F.col("_rank").alias("_r_lo"), F.col("_val").alias("_v_lo"))
-    hi_vals = values.select(*keys, F.col("_rank").alias("_r_hi"), F.col("_val").alias("_v_hi"))
-    resolved = (targets.join(lo_vals, [*keys, "_r_lo"]).join(hi_vals, [*keys, "_r_hi"])
-                .withColumn("_q", F.when(F.col("_r_lo") == F.col("_r_hi"), F.col("_v_lo")).otherwise(
-                    lerp(F.col("_v_lo"), F.col("_v_hi"), F.col("_pos") - F.col("_r_lo")))))
-    aggs = [F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in names]
-    if count_name:
-        aggs.append(F.max("_n").alias(count_name))
-    return resolved.groupBy(*keys).agg(*aggs)
+    return df.withColumn("_end", F.sum(weight).over(so_far)).withColumn("_start", F.col("_end") - F.col(weight))
 
 
 def exact_medians_long(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
