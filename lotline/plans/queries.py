@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date, parse_double
-from lotline.operators import (cleaning, dashboard, explore, features, ingest, outliers, profile, quantiles,
-                               rates, reports, serving)
+from lotline.operators import (cleaning, dashboard, explore, features, ingest, market, outliers, profile,
+                               quantiles, rates, reports, serving)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
 from lotline.rules import KINDS, OUTLIER_RULES
@@ -603,6 +603,30 @@ def quality_scorecard(spark, data_dir):
             .unionByName(rows).unionByName(facts))
 
 
+# ----------------------------------------------------------------- market
+def latest_version_history(spark, data_dir):
+    p = _p(spark, data_dir)
+    return each_kind(lambda k: market.latest_version_history(p.flagged(k), p.eligible(k), p.latest(k), k))
+
+
+def competitive_analysis(spark, data_dir):
+    return market.competitive_analysis(_p(spark, data_dir).latest("sold"))
+
+
+def dashboard_slices(spark, data_dir):
+    return market.dashboard_slices(_p(spark, data_dir).activity())
+
+
+def monthly_inventory(spark, data_dir):
+    p = _p(spark, data_dir)
+    return market.monthly_inventory(p.latest("listing"), p.latest("sold"))
+
+
+def listing_lifecycle(spark, data_dir):
+    p = _p(spark, data_dir)
+    return market.listing_lifecycle(p.cleaned("listing"), p.cleaned("sold"))
+
+
 # ------------------------------------------------------ publish, refresh
 def publish_activity_extract(spark, data_dir):
     """Publish the activity table as a verified, versioned extract and read back the current one."""
