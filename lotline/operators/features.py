@@ -11,7 +11,7 @@ from lotline.functions.dates import day_gap, year_month
 from lotline.functions.numbers import safe_ratio
 from lotline.functions.text import strip
 from lotline.operators.quantiles import exact_medians_long
-from lotline.operators.spatial import point_feature_matches
+from lotline.operators.spatial import near_features
 from lotline.rules import (DISTRICT_LAYERS, OFFICE_ROLES, SEGMENT_DIMENSIONS, SEGMENT_MEASURES,
                            UNDEFINED_AREA_SUBSTRING, UNDEFINED_LABELS)
 
@@ -41,42 +41,28 @@ def market_metrics(df: DataFrame) -> DataFrame:
 
 
 def _joined_sorted(values: Column) -> Column:
-    kept = F.array_sort(F.array_distinct(F.filter(values, lambda x: x != F.lit(""))))
-    return F.array_join(kept, " | ")
-
-
-def point_districts(points: DataFrame, edges: DataFrame, layers: Sequence[str] = DISTRICT_LAYERS) -> DataFrame:
-    """Per distinct coordinate: per layer, joined names, joined codes, match count."""
-    hits = point_feature_matches(points, edges, ["feature_no", "layer", "name", "code"])
-    per_layer = hits.groupBy("lon", "lat", "layer").agg(
-        _joined_sorted(F.collect_list("name")).alias("names"),
-        _joined_sorted(F.collect_list("code")).alias("codes"),
-        F.count_distinct("feature_no").alias("n"))
-    aggs = []
-    for layer in layers:
-        name_c, code_c, count_c = district_columns(layer)
-        sel = F.col("layer") == layer
-        aggs += [F.max(F.when(sel, F.col("names"))).alias(name_c), F.max(F.when(sel, F.col("codes"))).alias(code_c),
-                 F.max(F.when(sel, F.col("n"))).alias(count_c)]
-    return per_layer.groupBy("lon", "lat").agg(*aggs)
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(values, lambda x: x != F.lit("")))), " | ")
 
 
 def district_assign(df: DataFrame, edges: DataFrame, layers: Sequence[str] = DISTRICT_LAYERS) -> DataFrame:
-    """Left spatial join of every row to the three district layers, never multiplying rows.
+    """Names, codes and number of the districts that hold each row's point, per layer.
 
-    The polygon test runs once per distinct coordinate; the per-coordinate
-    result joins back to the rows on the exact coordinate pair.
+    Every row looks up the few districts near its point and tests them in place, so rows are neither multiplied nor,
+    while the districts are small enough to send around, shuffled. Without a match, name and code are null.
     """
-    points = df.select(F.col("Longitude").alias("lon"), F.col("Latitude").alias("lat")).where(
-        F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
-    per_point = point_districts(points, edges, layers)
-    cond = (F.col("Longitude") == F.col("lon")) & (F.col("Latitude") == F.col("lat"))
-    out = df.join(per_point, cond, "left").drop("lon", "lat")
-    fills = {}
+    near = near_features(df, edges, ["feature_no", "layer", "name", "code"], "Longitude", "Latitude", "_districts")
+
+    def of_layer(layer: str) -> Column:
+        return F.filter("_districts", lambda d: d["layer"] == F.lit(layer))
+
+    columns = {}
     for layer in layers:
-        _, _, count_c = district_columns(layer)
-        fills[count_c] = F.coalesce(F.col(count_c), F.lit(0)).cast("long")
-    return out.withColumns(fills)
+        own = of_layer(layer)
+        name, code, count = district_columns(layer)
+        columns[name] = F.when(F.size(own) > 0, _joined_sorted(F.transform(own, lambda d: d["name"])))
+        columns[code] = F.when(F.size(own) > 0, _joined_sorted(F.transform(own, lambda d: d["code"])))
+        columns[count] = F.size(own).cast("long")
+    return near.withColumns(columns).drop("_districts")
 
 
 # --------------------------------------------------------------------------

@@ -107,13 +107,15 @@ def inside_expr(edges: Column, px: Column, py: Column, inclusive: bool = True) -
     return (odd | on_boundary(edges, px, py)) if inclusive else odd
 
 
-def checked_broadcast(bands: DataFrame, edges: str, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def checked_broadcast(bands: DataFrame, edges: Column, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Broadcast a banded polygon table only when all its rows and edges take at most `max_bytes`.
 
+    `edges` is the number of edges in a row.
+
     The sum runs on the polygon side only. Beyond the bound the table is left
     to a shuffle join, which adaptive execution can split on skew.
     """
-    size = bands.agg(F.sum(F.size(edges) * EDGE_BYTES + ROW_BYTES)).first()[0] or 0
+    size = bands.agg(F.sum(edges * EDGE_BYTES + ROW_BYTES)).first()[0] or 0
     return F.broadcast(bands) if size <= max_bytes else bands
 
 
@@ -136,24 +138,32 @@ def mark_inside(rows: DataFrame, region_edges: DataFrame, lon: str = "Longitude"
         "min_x", "max_x", "min_y", "max_y")
     px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
     keyed = rows.withColumn("_band", F.when(valid_point(px, py), band_of(py, band)))
-    joined = keyed.join(checked_broadcast(bands, "_edges"), "_band", "left")
+    joined = keyed.join(checked_broadcast(bands, F.size("_edges")), "_band", "left")
     in_box = (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y"))
     flag = F.coalesce(F.when(F.col("_edges").isNotNull() & in_box,
                              inside_expr(F.col("_edges"), px, py, inclusive)), F.lit(False))
     return joined.withColumn(out, flag).drop("_band", "_edges", "min_x", "max_x", "min_y", "max_y")
 
 
-def point_feature_matches(points: DataFrame, feature_edges: DataFrame, feature_cols: Sequence[str],
-                          lon: str = "lon", lat: str = "lat", band: float = DEFAULT_BAND) -> DataFrame:
-    """(point, feature) pairs with the point inside or on the feature (any part).
+def near_features(rows: DataFrame, feature_edges: DataFrame, feature_cols: Sequence[str], lon: str, lat: str, out: str,
+                  cell: float = DEFAULT_BAND) -> DataFrame:
+    """Add an array `out` of the features (`feature_cols`) with the row's point inside or on them.
 
-    `points` holds distinct coordinates; the band join is evaluated per
-    (feature, part) candidate whose bounding box holds the point.
+    Features are indexed by square cells: one row per cell holds the feature parts that reach into it, each with its
+    edges in the cell's latitude band. Rows without a valid point get keys that no cell has, spread over tasks.
     """
-    bands = banded_edges(feature_edges, [*feature_cols, "part"], band)
-    px, py = F.col(lon), F.col(lat)
-    keyed = points.where(valid_point(px, py)).withColumn("band", band_of(py, band))
-    cand = keyed.join(checked_broadcast(bands, "edges"), "band").where(
-        (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y")))
-    hits = cand.where(inside_expr(F.col("edges"), px, py, inclusive=True))
-    return hits.select(lon, lat, *feature_cols).distinct()
+    parts = banded_edges(feature_edges, [*feature_cols, "part"], cell)
+    part = F.struct(*feature_cols, "min_x", "max_x", "min_y", "max_y", "edges")
+    cells = (parts.withColumn("_cell", F.explode(F.sequence(band_of(F.col("min_x"), cell), band_of(F.col("max_x"), cell))))
+             .groupBy(F.col("band").alias("_band"), "_cell").agg(F.collect_list(part).alias("_near")))
+    index = checked_broadcast(cells, F.aggregate("_near", F.lit(0), lambda n, f: n + F.size(f["edges"])))
+    px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
+    nowhere = -F.lit(1 << 20) - F.pmod(F.monotonically_increasing_id(), F.lit(4096))
+    keyed = rows.withColumns({"_band": F.when(valid_point(px, py), band_of(py, cell)).otherwise(nowhere),
+                              "_cell": F.when(valid_point(px, py), band_of(px, cell))
+                              .otherwise(F.lit(0)).cast("long")})
+    holding = F.filter("_near", lambda f: px.between(f["min_x"], f["max_x"]) & py.between(f["min_y"], f["max_y"])
+                       & inside_expr(f["edges"], px, py, inclusive=True))
+    found = F.array_distinct(F.transform(holding, lambda f: F.struct(*[f[c].alias(c) for c in feature_cols])))
+    return (keyed.join(index, ["_band", "_cell"], "left")
+            .withColumn(out, F.coalesce(found, F.array())).drop("_band", "_cell", "_near"))
