@@ -37,11 +37,17 @@ def valid_value(v: Column, m: Metric) -> Column:
     return v > 0 if m.valid == "positive" else v >= 0
 
 
-def metric_long(df: DataFrame, rule: OutlierRule) -> DataFrame:
-    """(kind, metric, value) for every row and metric."""
+def metric_long(df: DataFrame, rule: OutlierRule, *keep: str) -> DataFrame:
+    """(kind, metric, value) for every row and metric, with the columns of `keep`."""
     arr = F.array(*[F.struct(F.lit(m.name).alias("metric"), _value(df, m.name).alias("value"),
                              F.lit(m.valid).alias("valid_rule")) for m in rule.metrics])
-    return df.select("kind", F.inline(arr))
+    return df.select("kind", *keep, F.inline(arr))
+
+
+def valid_metric() -> Column:
+    """Whether a row of `metric_long` has a value that its metric's rule accepts."""
+    v = F.col("value")
+    return F.coalesce(F.when(F.col("valid_rule") == "positive", v > 0).otherwise(v >= 0), F.lit(False))
 
 
 def iqr_thresholds(featured: DataFrame, rule: OutlierRule) -> DataFrame:
@@ -52,8 +58,7 @@ def iqr_thresholds(featured: DataFrame, rule: OutlierRule) -> DataFrame:
     """
     long = metric_long(featured, rule)
     v = F.col("value")
-    valid = v.isNotNull() & F.when(F.col("valid_rule") == "positive", v > 0).otherwise(v >= 0)
-    long = long.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    long = long.withColumn("_valid", valid_metric())
     counts = long.groupBy("kind", "metric").agg(
         F.count(F.lit(1)).alias("total"), F.count("value").alias("populated"),
         F.count_if(F.col("_valid")).alias("valid"))

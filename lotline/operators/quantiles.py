@@ -21,49 +21,66 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lotline.functions.numbers import lerp
 from lotline.session import checkpoint_root
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-                    count_name: str | None = None, ranks: Mapping[str, object] | None = None) -> DataFrame:
+                    count_name: str | None = None, ranks: Mapping[str, object] | None = None,
+                    upto: tuple[str, Sequence] | None = None, weight: str | None = None) -> DataFrame:
     """One row per group of `keys` with a column per entry of `probs`.
 
     Null and NaN values are ignored; a group with no values gets no row.
     When `count_name` is given, the number of values is added under that name.
     `ranks` adds order statistics by exact 0-based rank: name -> function of
     the group's value count (a Column) giving the rank (clamped to the group).
+
+    `upto` names a column and its steps, such as months: every group then gets a
+    row per step, over the values of that step and all before it. `weight`
+    counts a value more than once, or takes it away again with a negative count
+    at a later step.
     """
     keys = list(keys)
+    step, steps = upto or (None, ())
+    by = [*keys, step] if step else keys
     rank_fns = dict(ranks or {})
     names = [*probs, *rank_fns]
     v = F.col(value)
-    data = df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v")).where(
+    data = df.select(*by, v.cast("double").alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     checkpoint_root(df.sparkSession)
-    dv = (data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    dv = (data.groupBy(*by, "_v").agg(F.sum("_w").alias("_w"))
           .repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
-    ranges = dv.groupBy(*keys, "_range").agg(F.sum("_w").alias("_c"))
-    stats = ranges.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranges = dv.groupBy(*by, "_range").agg(F.sum("_w").alias("_c"))
+    if step:
+        later = F.filter(F.array(*map(F.lit, steps)).cast(ArrayType(df.schema[step].dataType)), lambda s: s >= F.col(step))
+        ranges = ranges.withColumn(step, F.explode(later)).groupBy(*by, "_range").agg(F.sum("_c").alias("_c"))
+    stats = ranges.groupBy(*by).agg(F.sum("_c").alias("_n"))
 
     # Positions to find: (n - 1) * p for every p, plus exact ranks. A position between two ranks needs both.
     n = F.col("_n")
     asked = [(name, (n - 1).cast("double") * float(p)) for name, p in probs.items()]
     asked += [(name, F.least(F.greatest(fn(n).cast("long"), F.lit(0)), n - 1).cast("double"))
               for name, fn in rank_fns.items()]
-    wanted = stats.select(*keys, "_n", F.inline(F.array(*[
+    wanted = stats.select(*by, "_n", F.inline(F.array(*[
         F.struct(F.lit(name).alias("_name"), at.alias("_at")) for name, at in asked]))).select(
-        *keys, "_n", "_name", "_at", F.explode(F.array_distinct(F.array(
+        *by, "_n", "_name", "_at", F.explode(F.array_distinct(F.array(
             F.floor("_at").cast("long"), F.ceil("_at").cast("long")))).alias("_rank"))
 
     # First the range that holds each rank, then the value within it.
-    in_range = wanted.join(_running(ranges, keys, "_range", "_c"), keys).where(
+    in_range = wanted.join(_running(ranges, by, "_range", "_c"), by).where(
         (F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
-    searched = in_range.groupBy(*keys, "_range").agg(F.collect_list(F.struct(  # no more than two ranks per name
+    searched = in_range.groupBy(*by, "_range").agg(F.collect_list(F.struct(  # no more than two ranks per name
         (F.col("_rank") - F.col("_start")).alias("within"), "_name", "_at", "_n")).alias("_asked"))
-    values = _running(dv.join(searched, [*keys, "_range"]), [*keys, "_range"], "_v", "_w").select(
-        *keys, "_v", F.inline(F.filter("_asked", lambda x: (x["within"] >= F.col("_start")) & (x["within"] < F.col("_end")))))
+    if step:
+        found = (dv.withColumnRenamed(step, "_step").join(searched, [*keys, "_range"]).where(F.col("_step") <= F.col(step))
+                 .groupBy(*by, "_range", "_v").agg(F.sum("_w").alias("_w"), F.first("_asked").alias("_asked")))
+    else:
+        found = dv.join(searched, [*keys, "_range"])
+    values = _running(found, [*by, "_range"], "_v", "_w").select(
+        *by, "_v", F.inline(F.filter("_asked", lambda x: (x["within"] >= F.col("_start")) & (x["within"] < F.col("_end")))))
 
     def quantile(name: str) -> Column:
         low, high, at = (f(F.when(F.col("_name") == name, F.col(c)))
@@ -71,7 +88,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
         return F.when(low == high, low).otherwise(lerp(low, high, at - F.floor(at))).alias(name)
 
     counts = [F.max("_n").alias(count_name)] if count_name else []
-    return values.groupBy(*keys).agg(*map(quantile, names), *counts)
+    return values.groupBy(*by).agg(*map(quantile, names), *counts)
 
 
 def _running(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:

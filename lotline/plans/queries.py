@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date, parse_double
-from lotline.operators import (cleaning, dashboard, explore, features, ingest, market, outliers, profile,
-                               quantiles, rates, reports, serving)
+from lotline.operators import (cleaning, comparables, dashboard, explore, features, history, ingest, market, outliers,
+                               profile, quantiles, rates, reports, serving)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
 from lotline.rules import KINDS, OUTLIER_RULES
@@ -627,6 +627,21 @@ def listing_lifecycle(spark, data_dir):
     return market.listing_lifecycle(p.cleaned("listing"), p.cleaned("sold"))
 
 
+def comparable_sales(spark, data_dir):
+    p = _p(spark, data_dir)
+    return comparables.comparable_sales(p.latest("listing"), p.latest("sold"))
+
+
+def monthly_revisions(spark, data_dir):
+    p = _p(spark, data_dir)
+    return history.monthly_revisions({k: p.eligible(k) for k in KINDS})
+
+
+def monthly_fence_drift(spark, data_dir):
+    p = _p(spark, data_dir)
+    return each_kind(lambda k: history.monthly_fence_drift(p.featured(k), OUTLIER_RULES[k]))
+
+
 # ------------------------------------------------------ publish, refresh
 def publish_activity_extract(spark, data_dir):
     """Publish the activity table as a verified, versioned extract and read back the current one."""
