@@ -22,11 +22,6 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col_(d), "month")
 
 
-def month_from_yyyymm(s: str | Column) -> Column:
-    """First day of the month written `YYYYMM`."""
-    return F.to_date(col_(s), "yyyyMM")
-
-
 def day_gap(later: str | Column, earlier: str | Column) -> Column:
     """Whole days from `earlier` to `later`, negative allowed, null on a null date."""
     return F.datediff(col_(later), col_(earlier)).cast("long")

@@ -54,13 +54,17 @@ def trimmed_histogram(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_
     t = trimmed_values(df, fields).where(F.col("trimmed"))
     rng = t.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    edge = lambda i: F.col("lo") + i.cast("double") * w
+
+    def edge(i):
+        return F.col("lo") + i.cast("double") * w
+
     j = t.join(F.broadcast(rng), "field")
     raw = F.when(F.col("hi") > F.col("lo"), F.least(F.floor((F.col("value") - F.col("lo")) * F.lit(float(bins))
                                                             / (F.col("hi") - F.col("lo"))), F.lit(bins - 1)))\
         .otherwise(F.lit(0)).cast("long")
     j = j.withColumn("_i", raw)
-    j = j.withColumn("_i", F.when((F.col("_i") > 0) & (F.col("value") < edge(F.col("_i"))), F.col("_i") - 1)
+    j = j.withColumn("_i", F.when(F.col("hi") == F.col("lo"), F.col("_i"))
+                     .when((F.col("_i") > 0) & (F.col("value") < edge(F.col("_i"))), F.col("_i") - 1)
                      .when((F.col("_i") < bins - 1) & (F.col("value") >= edge(F.col("_i") + 1)), F.col("_i") + 1)
                      .otherwise(F.col("_i")))
     counts = j.groupBy("field", (F.col("_i") + 1).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))

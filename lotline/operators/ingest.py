@@ -165,11 +165,15 @@ def add_source_position(df: DataFrame, order: Sequence[str] = ("month", "line_no
     return ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
 
 
-def finish_source_position(staged: DataFrame, name: str = "src_pos") -> DataFrame:
-    """Second half of `add_source_position`, over the written table."""
+def partition_offsets(staged: DataFrame) -> DataFrame:
+    """Rows before each partition of the written table; one row per partition."""
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+
+
+def finish_source_position(staged: DataFrame, offsets: DataFrame, name: str = "src_pos") -> DataFrame:
+    """Second half of `add_source_position`, over the written table and its `partition_offsets`."""
     out = staged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.col("_off") + F.col("_local") + 1).cast("long"))
     return out.drop("_pid", "_mid", "_local", "_off")

@@ -11,7 +11,7 @@ real sizes. Everything else stays lazy.
                residential rows with src_pos                    (written)
     enriched   + monthly rate                                   (written)
     annotated  typed, flagged, geofence decision                (written)
-    cleaned    kept rows                                        (written)
+    cleaned    kept rows                                        (a part of annotated)
     featured   metrics + school districts                       (written)
     flagged    IQR fences applied, verdicts, reasons            (written)
     served     eligible, latest version, projected             (written)
@@ -108,6 +108,10 @@ class ExportPipeline:
         """All rows of the chosen monthly files, any property type."""
         return ingest.chosen_rows(self.raw(kind), self.selection(), kind)
 
+    def residential(self, kind: str) -> DataFrame:
+        """Chosen residential rows as delivered, for reports over a few columns: only those are read."""
+        return ingest.residential_filter(self.chosen(kind))
+
     def combined_all(self, kind: str) -> DataFrame:
         """Chosen rows of every property type, verified duplicate columns removed (written).
 
@@ -120,11 +124,11 @@ class ExportPipeline:
         return self._once(("combined_all", kind), build)
 
     def combined(self, kind: str) -> DataFrame:
-        """Residential rows with `src_pos`, written once so positions stay fixed."""
+        """Residential rows with `src_pos`. They are written once, with each row's place in its partition."""
         def build():
-            res = ingest.residential_filter(self.combined_all(kind))
-            staged = self.store(f"combined_stage/{kind}", ingest.add_source_position(res))
-            return self.store(f"combined/{kind}", ingest.finish_source_position(staged))
+            placed = self.store(f"combined/{kind}", ingest.add_source_position(
+                ingest.residential_filter(self.combined_all(kind))))
+            return ingest.finish_source_position(placed, self.store(f"positions/{kind}", ingest.partition_offsets(placed)))
         return self._once(("combined", kind), build)
 
     # ----------------------------------------------------------------- rates
@@ -159,13 +163,13 @@ class ExportPipeline:
         return [(f, t) for f, t in TYPED_FIELDS if f in kept]
 
     def annotated(self, kind: str) -> DataFrame:
+        """Enriched rows with flags and the geofence decision (written, kept and removed rows apart)."""
         return self._once(("annotated", kind), lambda: self.store(f"annotated/{kind}", cleaning.annotate(
-            self.enriched(kind), self.region_edges(), self.dropped_columns(kind))))
+            self.enriched(kind), self.region_edges(), self.dropped_columns(kind)), partition_by=[cleaning.KEEP]))
 
     def cleaned(self, kind: str) -> DataFrame:
-        """Kept rows, relabelled (written)."""
-        return self._once(("cleaned", kind), lambda: self.store(
-            f"cleaned/{kind}", cleaning.cleaned_rows(self.annotated(kind))))
+        """Kept rows, relabelled: the kept part of the annotated table, read alone."""
+        return cleaning.cleaned_rows(self.annotated(kind))
 
     def cleaning_counters(self, kind: str) -> DataFrame:
         return cleaning.cleaning_counters(self.annotated(kind), len(self.enriched(kind).columns),

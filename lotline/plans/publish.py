@@ -25,7 +25,7 @@ class PublishRejected(RuntimeError):
 
 
 def _version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,8 @@ def publish_extract(activity: DataFrame, root: str) -> tuple[str, DataFrame]:
     spark = activity.sparkSession
     version = _version()
     path = f"{root}/versions/{version}"
-    typed_extract(activity).write.partitionBy("AnalysisMonth").parquet(path)
+    # Few files per month, however many tasks; a large month is split.
+    typed_extract(activity).hint("rebalance", F.col("AnalysisMonth")).write.partitionBy("AnalysisMonth").parquet(path)
     report = extract_reconcile(activity, read_extract(spark, path))
     row = report.collect()[0]
     if not row["matches"]:

@@ -16,6 +16,7 @@ from lotline.operators import (cleaning, comparables, dashboard, explore, featur
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
 from lotline.rules import KINDS, OUTLIER_RULES
+from lotline.session import new_work_dir
 from lotline.sources import geo, pages
 from lotline.sources.landed import read_export_rows, read_table
 
@@ -78,12 +79,12 @@ def dataset_summary(spark, data_dir):
 
 def category_counts(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: profile.category_counts(p.combined_all(k), k))
+    return each_kind(lambda k: profile.category_counts(p.chosen(k), k))
 
 
 def numeric_summary(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: profile.numeric_summary(p.combined(k), k))
+    return each_kind(lambda k: profile.numeric_summary(p.residential(k), k))
 
 
 def _field_quality(p, k):
@@ -124,18 +125,18 @@ def validate_exports(spark, data_dir):
 # --------------------------------------------------------------- explore
 def numeric_distribution(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.numeric_distribution(p.combined(k), k)).select(
+    return each_kind(lambda k: explore.numeric_distribution(p.residential(k), k)).select(
         "kind", "field", "p25", "median", "p75", "iqr", "lower_bound", "upper_bound", "below_count", "above_count")
 
 
 def trimmed_histogram(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.trimmed_histogram(p.combined(k), k))
+    return each_kind(lambda k: explore.trimmed_histogram(p.residential(k), k))
 
 
 def boxplot_stats(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.boxplot_stats(p.combined(k), k))
+    return each_kind(lambda k: explore.boxplot_stats(p.residential(k), k))
 
 
 def capped_sample(spark, data_dir):
@@ -145,25 +146,25 @@ def capped_sample(spark, data_dir):
 
 def residential_share(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.residential_share(p.combined_all(k), k))
+    return each_kind(lambda k: explore.residential_share(p.chosen(k), k))
 
 
 def sale_to_list(spark, data_dir):
-    return explore.sale_to_list(_p(spark, data_dir).combined("sold"))
+    return explore.sale_to_list(_p(spark, data_dir).residential("sold"))
 
 
 def date_consistency(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.date_consistency(p.combined(k), k))
+    return each_kind(lambda k: explore.date_consistency(p.residential(k), k))
 
 
 def county_prices(spark, data_dir):
-    return explore.county_prices(_p(spark, data_dir).combined("sold"))
+    return explore.county_prices(_p(spark, data_dir).residential("sold"))
 
 
 def market_summary(spark, data_dir):
     p = _p(spark, data_dir)
-    return explore.market_summary({k: p.combined_all(k) for k in KINDS}, {k: p.combined(k) for k in KINDS})
+    return explore.market_summary({k: p.chosen(k) for k in KINDS}, {k: p.residential(k) for k in KINDS})
 
 
 def explore_market(spark, data_dir):
@@ -669,25 +670,22 @@ def full_refresh(spark, data_dir):
 
 def latest_version_upsert(spark, data_dir):
     """Latest versions built by merging one file month at a time (newest first, one month twice)."""
-    from lotline.plans.upsert import merge_month, state_columns
+    from lotline.plans.upsert import LatestVersions, state_columns
     p = _p(spark, data_dir)
 
     def one(k):
-        eligible = p.eligible(k)
+        arrived = p.store(f"eligible_by_month/{k}", p.eligible(k).select("file_month", *state_columns(k)), ["file_month"])
         # One row per file month: a small list.
-        months = sorted((r[0] for r in eligible.select("file_month").distinct().collect()), reverse=True)
-        order = months + months[:1]
-        table = None
-        for i, m in enumerate(order):
-            merged = merge_month(table, eligible.where(F.col("file_month") == m), k)
-            table = p.store(f"upsert/{k}/v{i:04d}", merged.select(*state_columns(k)))
-        return table.select("kind", "src_pos", "ListingKey")
+        months = sorted((r[0] for r in arrived.select("file_month").distinct().collect()), reverse=True)
+        table = LatestVersions(spark, new_work_dir(spark, f"latest-{k}"), k)
+        for month in months + months[:1]:
+            table.merge(arrived.where(F.col("file_month") == month))
+        return table.read(arrived).select("kind", "src_pos", "ListingKey")
     return each_kind(one)
 
 
 # --------------------------------------------------------------- streams
 def stream_landed_pages(spark, data_dir):
-    from lotline.session import new_work_dir
     from lotline.sources.landed import table_path
     from lotline.streaming.pages import run_page_streams
     schema = spark.read.parquet(table_path(data_dir, "api_pages")).schema
@@ -696,7 +694,6 @@ def stream_landed_pages(spark, data_dir):
 
 
 def stream_monthly_counts(spark, data_dir):
-    from lotline.session import new_work_dir
     from lotline.sources.landed import EXPORT_TABLES, table_path
     from lotline.streaming.counts import latest_snapshot, run_count_stream
     sources = {}

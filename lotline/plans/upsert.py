@@ -1,18 +1,24 @@
 """Incremental latest-version table: merge one month of eligible rows at a time.
 
-Only keys that appear in the new month are re-decided; every other row of
-the table passes through untouched. The winner rule is the same as the batch
-`latest_version` (a max over the ordering struct), which is associative and
-ignores repeats of the same `src_pos`, so months can be merged in any order
-and merging a month twice changes nothing.
+The table is kept in buckets by listing key. A merge reads and rewrites only
+the buckets that the new month touches; a log says where each bucket's newest
+files are, so a stopped merge leaves the table as it was. The winner rule is
+the same as the batch `latest_version` (a max over the ordering struct), which
+is associative and ignores repeats of the same `src_pos`, so months can be
+merged in any order and merging a month twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from lotline.operators.serving import KEY, latest_version, with_key
+from lotline.functions.text import clean_text
+from lotline.operators.serving import latest_version
 from lotline.rules import EVENT_DATE
 
 STATE_COLUMNS = ("kind", "src_pos", "ListingKey", "ContractStatusChangeDate")
@@ -22,19 +28,43 @@ def state_columns(kind: str) -> list[str]:
     return [*STATE_COLUMNS, EVENT_DATE[kind]]
 
 
-def merge_month(current: DataFrame | None, month_rows: DataFrame, kind: str) -> DataFrame:
-    """The latest-version table after merging `month_rows` into `current`."""
-    cols = state_columns(kind)
-    new = with_key(month_rows.select(*cols))
-    if current is None:
-        return latest_version(new.drop(KEY).dropDuplicates(["src_pos"]), kind)
-    cur = with_key(current.select(*cols))
-    keyless = (cur.where(F.col(KEY).isNull()).unionByName(new.where(F.col(KEY).isNull()))
-               .dropDuplicates(["src_pos"]))
-    touched = new.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    keyed = cur.where(F.col(KEY).isNotNull())
-    untouched = keyed.join(touched, KEY, "left_anti")
-    contested = (keyed.join(touched, KEY, "left_semi").unionByName(new.where(F.col(KEY).isNotNull()))
-                 .dropDuplicates(["src_pos"]))
-    winners = latest_version(contested.drop(KEY), kind)
-    return untouched.drop(KEY).unionByName(winners).unionByName(keyless.drop(KEY))
+class LatestVersions:
+    """The latest-version table of one kind under `root`; `buckets` must stay as it was when the table began."""
+
+    def __init__(self, spark: SparkSession, root: str, kind: str, buckets: int = 16):
+        self.spark, self.root, self.kind, self.buckets = spark, root, kind, buckets
+        self.files = self._read_log()
+
+    def _read_log(self) -> dict[int, str]:
+        """Where each bucket is: one log row per bucket and merge, the newest counts."""
+        try:
+            log = self.spark.read.parquet(f"{self.root}/log/*")
+        except AnalysisException:
+            return {}
+        return {r["bucket"]: r["path"] for r in log.groupBy("bucket").agg(F.max_by("path", "merged_at").alias("path")).collect()}
+
+    def _bucket(self) -> Column:
+        """By trimmed key; rows without one never meet others and are spread by position."""
+        key = F.coalesce(clean_text("ListingKey"), F.col("src_pos").cast("string"))
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def read(self, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of some or all buckets, with the columns that `like` has for them."""
+        paths = [path for b, path in self.files.items() if buckets is None or b in buckets]
+        rows = like.select(*state_columns(self.kind))
+        return self.spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
+
+    def merge(self, month_rows: DataFrame) -> list[int]:
+        """Merge `month_rows`; returns the buckets that were rewritten."""
+        new = month_rows.select(*state_columns(self.kind))
+        touched = [r[0] for r in new.select(self._bucket()).distinct().collect()]
+        if touched:
+            rows = self.read(new, touched).unionByName(new).dropDuplicates(["src_pos"])
+            path = f"{self.root}/merges/{uuid.uuid4().hex}"
+            (latest_version(rows, self.kind).withColumn("bucket", self._bucket()).repartition("bucket")
+             .write.partitionBy("bucket").parquet(path))
+            files = {b: f"{path}/bucket={b}" for b in touched}
+            self.spark.createDataFrame([(b, p, time.time_ns()) for b, p in files.items()], "bucket int, path string, merged_at long").coalesce(
+                1).write.parquet(f"{self.root}/log/{uuid.uuid4().hex}")
+            self.files |= files
+        return touched

@@ -105,8 +105,8 @@ def export_kind(file_name: str) -> str | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table whole: Parquet, optionally partitioned (for example by month)."""
-    w = df.write.mode("overwrite")
+    """Write a new table: Parquet, optionally partitioned (for example by month). A path that exists is an error."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -119,4 +119,4 @@ def write_report(report: DataFrame, path: str, sort_by: Sequence[str] = ()) -> N
     output task is enough; never use this for row-level tables.
     """
     df = report.orderBy(*sort_by) if sort_by else report
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)

@@ -1,6 +1,7 @@
 """Invariants the pipeline promises: incremental equals batch, streams equal batch and
 resume without duplicates, results do not depend on partitioning, plans stay in the JVM."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators import serving
 from lotline.plans import queries
+from lotline.plans.upsert import LatestVersions
 from lotline.sources.landed import table_path
 from lotline.sources.pages import extract_landed_pages
 from lotline.streaming.counts import latest_snapshot, monthly_counts, run_count_stream
@@ -25,6 +27,36 @@ def test_upsert_by_month_equals_batch(spark, small_dir):
         bag(queries.latest_version(spark, small_dir), cols)
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    # Made-up versions of a few keys.
+    schema = "kind string, src_pos long, ListingKey string, ContractStatusChangeDate date, CloseDate date"
+
+    def rows(*found):
+        return spark.createDataFrame([("sold", n, key, None, dt.date(2024, month, 1)) for n, key, month in found], schema)
+
+    table = LatestVersions(spark, str(tmp_path), "sold")
+    first = rows(*[(n, f"K{n}", 1) for n in range(60)], (60, None, 1), (61, " ", 1))
+    assert len(table.merge(first)) == 16
+    before = dict(table.files)
+    later = rows((99, " K7", 2), (98, "K7", 1))
+    assert len(table.merge(later)) == 1
+    assert sum(table.files[b] != before[b] for b in before) == 1
+    again = LatestVersions(spark, str(tmp_path), "sold")  # finds the table where it was left
+    again.merge(later)
+    assert table.merge(rows()) == []
+    assert bag(again.read(first), ["src_pos"]) == sorted([(n,) for n in range(62) if n != 7] + [(99,)])
+
+
+def test_page_delivered_again_in_a_new_file_adds_nothing(spark, small_dir, tmp_path):
+    pages = spark.read.parquet(table_path(small_dir, "api_pages"))
+    folder, out, cols = str(tmp_path / "landed"), str(tmp_path / "out"), ["page_id", "position"]
+    pages.where("page_id % 2 = 0").write.parquet(folder)
+    run_page_streams(spark, folder, "*.parquet", out, pages.schema)
+    pages.write.mode("append").parquet(folder)
+    records, _ = run_page_streams(spark, folder, "*.parquet", out, pages.schema)
+    assert bag(spark.read.parquet(records), cols) == bag(extract_landed_pages(pages), cols)
+
+
 def test_page_stream_equals_batch_and_resumes_without_duplicates(spark, small_dir):
     pages = spark.read.parquet(table_path(small_dir, "api_pages"))
     out = tempfile.mkdtemp(prefix="page-stream-")

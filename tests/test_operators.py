@@ -98,7 +98,8 @@ def test_duplicate_columns(spark):
 def test_source_position_is_rank(spark):
     rows = [("202402", 5), ("202401", 9), ("202401", 2), ("202402", 1), ("202401", 2)]
     df = spark.createDataFrame(rows, "month string, line_no long").repartition(3)
-    out = ingest.finish_source_position(ingest.add_source_position(df).cache())
+    placed = ingest.add_source_position(df).cache()
+    out = ingest.finish_source_position(placed, ingest.partition_offsets(placed))
     got = sorted((r["month"], r["line_no"], r["src_pos"]) for r in out.collect())
     assert [g[2] for g in sorted(got, key=lambda t: t[2])] == [1, 2, 3, 4, 5]
     assert {(m, l) for m, l, p in got if p <= 3} == {("202401", 2), ("202401", 9)}
