@@ -1,8 +1,9 @@
 """Benchmark decontamination: find passages of training texts that copy test items, also if edited.
 
 Seeds are runs of a few words in test items. Documents pass a bitmap of all seeds; where one may occur, the passage
-around it is cut out. Joined on rare seeds, passages meet the items they may copy, and a Smith-Waterman alignment of
-words scores each pair.
+around it is cut out. Joined on seeds, passages meet the items they may copy, and a Smith-Waterman alignment of words
+scores each pair. No seed is left out: where many passages and many items share one, they must share another word too,
+one of those that no copy of the item can do without.
 """
 
 from __future__ import annotations
@@ -109,44 +110,97 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    items: dict[str, np.ndarray] = {}
+def _align(least_score: float) -> Callable:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items: dict[str, np.ndarray] = {}
+        for batch in slices(batches):
+            scores, ends = [], []
+            for text, passage in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist(), strict=True):
+                if text not in items:
+                    if len(items) > 10_000:
+                        items.clear()
+                    items[text] = word_codes(plain_words(text.encode()))
+                item, words = items[text], word_codes(passage.encode().split())
+                full = min(len(item), FULL_WORDS)
+                # Most pairs share a phrase and little else: too few words for the score, in whatever order.
+                best, end = align(item, words) if np.isin(item, words).sum() / full >= least_score else (0, 0)
+                scores.append(best / (MATCH * full))
+                ends.append(end)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("item_id"), pa.array(scores, pa.float64()),
+                 pa.array(np.array(ends, np.int64) + batch.column("first_word").to_numpy())],
+                names=["doc_id", "item_id", "score", "end_word"])
+    return aligned
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        scores, ends = [], []
-        for text, passage in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist(), strict=True):
-            if text not in items:
-                if len(items) > 10_000:
-                    items.clear()
-                items[text] = word_codes(plain_words(text.encode()))
-            best, end = align(items[text], word_codes(passage.encode().split()))
-            scores.append(best / (MATCH * min(len(items[text]), FULL_WORDS)))
-            ends.append(end)
+        texts = as_bytes(batch.column("text"))
+        words = [word_codes(plain_words(text)).astype(np.int64) for text in texts]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(scores, pa.float64()),
-             pa.array(np.array(ends, np.int64) + batch.column("first_word").to_numpy())],
-            names=["doc_id", "item_id", "score", "end_word"])
+            [batch.column("item_id").cast(pa.int64()), pa.array(map(crc32, texts), pa.int64()), pa.array(words, pa.list_(pa.int64()))],
+            names=["item_id", "version", "words"])
 
 
-def _rare_seeds(seeds: DataFrame, found: DataFrame, n_docs: int, common_share: float, stretch: int) -> DataFrame:
-    """Seeds of test items that few passages have, and from each stretch of an item its rarest one.
+def _needed_words(items: DataFrame, least_score: float) -> DataFrame:
+    """`item_id, word`: the rarest words of each item, so many that every copy scoring `least_score` has one of them.
 
-    So a phrase that all texts use brings no pairs, while every item keeps seeds, even one that most documents copy.
+    Such a copy matches at least that share of the item's words (of `FULL_WORDS`, if it has more), so it can miss all of
+    a set of words only if the set is no larger than the rest.
+    """
+    words = (items.distinct().mapInArrow(_item_words, "item_id long, version long, words array<long>")
+             .select("item_id", "version", F.size("words").alias("n"), F.explode("words").alias("word")))
+    uses = words.groupBy("word").agg(F.count("*").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("item_id", "version").orderBy("uses", "word"))
+    matched = F.greatest(F.lit(1), F.ceil(least_score * F.least("n", F.lit(FULL_WORDS)) - 1e-9))
+    return (words.join(uses, "word").withColumn("rank", rank).where(F.col("rank") <= F.col("n") - matched + 1)
+            .select("item_id", "word").distinct())
+
+
+def _words_near_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 100):
+        rows = []
+        for row in batch.to_pylist():
+            words = word_codes(row["passage"].encode().split()).astype(np.int64)
+            seeds = seed_codes(words.view(np.uint64))
+            for place in np.flatnonzero(np.isin(seeds, row["crowded"])):
+                near = np.unique(words[max(0, place - REACH):place + SEED_WORDS + REACH])
+                rows.append({"doc_id": row["doc_id"], "first_word": row["first_word"], "seed": int(seeds[place]), "words": near.tolist()})
+        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("doc_id", pa.int64()), ("first_word", pa.int64()), ("seed", pa.int64()), ("words", pa.list_(pa.int64()))]))
+
+
+def _pairs(seeds: DataFrame, passages: DataFrame, items: DataFrame, least_score: float, many_passages: float,
+           many_items: int) -> DataFrame:
+    """`doc_id, first_word, item_id` of passages and items that share a seed and may reach `least_score`.
+
+    A seed of few items or few passages pairs them all. One with many of both would give their product, so there a
+    pair must also share a needed word of the item near the seed.
     """
-    counted = seeds.join(found.groupBy("seed").agg(F.count("*").alias("passages")), "seed")
-    rank = F.row_number().over(Window.partitionBy("item_id", F.expr(f"place div {stretch}")).orderBy("passages", "place"))
-    return (counted.withColumn("rank", rank)
-            .where((F.col("passages") <= max(20, common_share * n_docs)) | (F.col("rank") == 1))
-            .select("item_id", "seed").distinct())
+    found = passages.select("doc_id", "first_word", F.explode("seeds").alias("seed"))
+    held = seeds.select("item_id", "seed").distinct()
+    crowded = stored(held.groupBy("seed").count().where(F.col("count") > many_items).select("seed").join(
+        found.groupBy("seed").count().where(F.col("count") > many_passages).select("seed"), "seed"), "crowded")
+    if crowded.isEmpty():
+        return found.join(held, "seed").select("doc_id", "first_word", "item_id").distinct()
+    near = (found.join(crowded, "seed").groupBy("doc_id", "first_word").agg(F.collect_set("seed").alias("crowded"))
+            .join(passages.drop("seeds"), ["doc_id", "first_word"])
+            .mapInArrow(_words_near_seeds, "doc_id long, first_word long, seed long, words array<long>")
+            .select("doc_id", "first_word", "seed", F.explode("words").alias("word")).distinct())
+    needed = held.join(crowded, "seed").join(_needed_words(items, least_score), "item_id")
+    return (found.join(held.join(crowded, "seed", "left_anti"), "seed").select("doc_id", "first_word", "item_id")
+            .union(near.join(needed, ["seed", "word"]).select("doc_id", "first_word", "item_id")).distinct())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, common_share: float = 0.001,
-               stretch: int = 8) -> DataFrame:
+               many_items: int = 20) -> DataFrame:
     """`doc_id, item_id, score, end_word` for each document that copies a test item (`item_id, text`).
 
     The score is 1 for a whole item copied word for word (or `FULL_WORDS` of a longer one, up to more than 1) and falls
     with every word changed, left out or put in; pairs from `least_score` up are returned, with the place of the copy's
     last word. Items of under `SEED_WORDS` words cannot be told from chance and match nothing, like null and empty
-    texts; rows without a doc_id are not searched. Of rows that share a doc_id, the best passage counts.
+    texts; rows without a doc_id are not searched. Of rows that share a doc_id, the best passage counts. `common_share` of
+    the documents and `many_items` only say from when on a shared seed takes the longer way to the same pairs.
     """
     spark = docs.sparkSession
     items = items.select("item_id", "text").where("item_id is not null")
@@ -154,12 +208,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, comm
     bitmap = spark.sparkContext.broadcast(_bitmap(seeds))
     passages = stored(docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         _passages(bitmap), "doc_id long, first_word long, seeds array<long>, passage string"), "passages")
-    found = passages.select("doc_id", "first_word", F.explode("seeds").alias("seed"))
-    rare = _rare_seeds(seeds, found, docs.count(), common_share, stretch)
-    pairs = found.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    pairs = _pairs(seeds, passages, items, least_score, max(20, common_share * docs.count()), many_items)
     scored = (pairs.join(passages.drop("seeds"), ["doc_id", "first_word"])
               .join(items.withColumnRenamed("text", "item"), "item_id")
               .select("doc_id", "item_id", "first_word", "passage", "item")
-              .mapInArrow(_align, "doc_id long, item_id long, score double, end_word long"))
+              .mapInArrow(_align(least_score), "doc_id long, item_id long, score double, end_word long"))
     return (scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("score", "end_word")).alias("best")).select("doc_id", "item_id", "best.*"))

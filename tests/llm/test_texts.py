@@ -210,3 +210,21 @@ def test_leaks_found_whole_and_edited(spark):
     assert found.keys() == {(0, 0), (1, 1), *((100 + i, 4) for i in range(40))}
     assert found[0, 0].score == 1 and found[0, 0].end_word == 340 and 0.6 < found[1, 1].score < 0.9
     assert find_leaks(docs, items.where("false")).count() == find_leaks(docs.where("false"), items).count() == 0
+
+
+def changed(text: str, every: int, start: int = 0) -> str:
+    return " ".join("changed" if i >= start and i % every == every - 1 else word for i, word in enumerate(text.split()))
+
+
+def test_leaks_of_widely_copied_items(spark):
+    """Whole copies of an item don't hide its edited copies, nor does a phrase that many items and documents share."""
+    phrase = prose(7, 16)
+    items = {0: prose(100, 40)} | {i: f"{phrase} {prose(100 + i, 24)}" for i in range(1, 26)}
+    texts = [items[0]] * 60 + [changed(items[0], 8)] * 30 + [changed(items[0], 5)] * 30
+    texts += [changed(items[3], 4, start=16)] * 30  # has only the phrase's seeds
+    leaks = {(i, 0 if i < 120 else 3) for i in range(len(texts))}
+    texts += [phrase] * 30
+    docs = spark.createDataFrame([(i, f"{prose(200 + i, 30)} {text} {prose(500 + i, 30)}") for i, text in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == leaks
