@@ -26,6 +26,24 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select([now.get(name, F.col(f"row.`{name}`")).alias(name) for name in columns])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`row_id, row`: every document with a number of its own, stored so that it stays the same.
+
+    Ids can be missing or repeated; a stage that removes documents by number removes just those it judged.
+    """
+    row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), row), "numbered")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    """The texts under their numbers, for operators that tell documents apart by `doc_id`."""
+    return numbered.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text"))
+
+
+def _without(numbered: DataFrame, removed: DataFrame) -> DataFrame:
+    return numbered.join(removed, "row_id", "left_anti").select("row.*")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return judge_quality(docs, keep=docs.columns).where("kept").select("row.*").select(docs.columns)
 
@@ -42,8 +60,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(docs)
+    leaks = find_leaks(_texts(numbered), table(spark, data_dir, "benchmark"))
+    return _without(numbered, leaks.select(F.col("doc_id").alias("row_id")).distinct())
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

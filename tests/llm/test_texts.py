@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_copies
 from lotline.llm.chat import chat_digests, escape, format_chats, parse_chat, unescape
 from lotline.llm.components import connected_components
 from lotline.llm.decontaminate import find_leaks
@@ -228,3 +229,13 @@ def test_leaks_of_widely_copied_items(spark):
                                  "doc_id long, text string")
     found = find_leaks(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == leaks
+
+
+def test_benchmark_copies_go_whatever_their_id(spark, tmp_path):
+    """Documents without an id are searched too, and one that shares its id with a copy stays."""
+    spark.createDataFrame([(0, prose(100, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    copy, other = f"{prose(1, 50)} {prose(100, 40)}", prose(2, 90)
+    docs = spark.createDataFrame([(i, text, None, None, "kept") for i in (None, 1) for text in (copy, other)], DOCS)
+    left = drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(None, other), (1, other)])
