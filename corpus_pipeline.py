@@ -54,9 +54,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group, the document with the smallest id stays; so do documents without an id."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group, the document with the smallest id stays; one without an id only if none has any."""
+    numbered = _numbered(docs)
+    groups = near_duplicates(_texts(numbered)).select(F.col("doc_id").alias("row_id"), "component_id")
+    members = stored(groups.join(numbered.select("row_id", F.col("row.doc_id").alias("doc_id")), "row_id"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    return _without(numbered, members.join(kept, "component_id").where("row_id != kept").select("row_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_benchmark_copies
+from corpus_pipeline import drop_benchmark_copies, keep_one_of_near_duplicates
 from lotline.llm.chat import chat_digests, escape, format_chats, parse_chat, unescape
 from lotline.llm.components import connected_components
 from lotline.llm.decontaminate import find_leaks
@@ -239,3 +239,13 @@ def test_benchmark_copies_go_whatever_their_id(spark, tmp_path):
     left = drop_benchmark_copies(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(None, other), (1, other)])
+
+
+def test_one_document_stays_of_each_group(spark):
+    """Also if rows are repeated, have no id, or share one with another text."""
+    a, b, c, d = (prose(i, 200) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (3, d), (3, d), (4, d)]
+    docs = spark.createDataFrame([(i, text, None, None, "kept") for i, text in rows], DOCS).repartition(3)
+    left = keep_one_of_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, a), (None, b), (2, c), (3, d)])
