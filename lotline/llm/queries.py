@@ -6,6 +6,7 @@ Each takes (spark, data_dir) and covers whole tables and whole texts. `tokenizer
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.common import slices
+from lotline.llm.common import slices, stored
 from lotline.llm.decontaminate import find_leaks
 from lotline.llm.language_id import fit_language_model, identify_languages
 from lotline.llm.line_dedup import drop_shared_lines
@@ -23,6 +24,7 @@ from lotline.llm.quality_rules import judge_quality
 from lotline.llm.simhash import near_duplicates
 from lotline.llm.token_files import read_token_files, write_token_files
 from lotline.llm.url_filter import judge_urls
+from lotline.llm.vector_codes import compress_vectors
 from lotline.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -109,3 +111,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, the error of its whole label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.alias("v").join(labels.alias("l"), F.col("v.label").eqNullSafe(F.col("l.label"))).select(
+        "vec_id", F.lower(F.hex("entries")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
