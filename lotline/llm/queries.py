@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from lotline.llm.common import slices, stored
 from lotline.llm.decontaminate import find_leaks
 from lotline.llm.language_id import fit_language_model, identify_languages
+from lotline.llm.lexical_search import rank_documents
 from lotline.llm.line_dedup import drop_shared_lines
 from lotline.llm.packing import pack_documents
 from lotline.llm.quality_classifier import fit_quality_model, score_quality
 from lotline.llm.quality_rules import judge_quality
+from lotline.llm.shingle_join import similar_documents
 from lotline.llm.simhash import near_duplicates
 from lotline.llm.token_files import read_token_files, write_token_files
 from lotline.llm.url_filter import judge_urls
@@ -113,6 +115,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_documents(table(spark, data_dir, "documents"))
+
+
 def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding's code and error, the error of its whole label, and a digest of the codebooks."""
     coded, codebooks = compress_vectors(table(spark, data_dir, "embeddings"))
