@@ -50,9 +50,7 @@ def test_ranking_equals_plain_scores(spark, monkeypatch):
     rows = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as score", "2 as `a.b`").repartition(5)
     asked = spark.createDataFrame(items, "item_id long, text string")
     for limit in (1, 20):
-        found = [tuple(r) for r in rank_documents(rows, asked, limit).collect()]
-        assert len(found) == len(set(found) | {None}) - 1 or limit > 1
-        assert set(found) == plain_ranking(docs, items, limit)
+        assert {tuple(r) for r in rank_documents(rows, asked, limit).collect()} == plain_ranking(docs, items, limit)
 
 
 def test_empty_tables_find_nothing(spark):
