@@ -2,13 +2,13 @@
 
 Texts with equal sets are one from the start. Then:
 
-1. A text that links to another holds few shingles found nowhere else. Half of all shingles, picked by hash, show which
+1. A text that links to another holds few shingles found nowhere else. A part of all shingles, picked by hash, shows which
    texts have too many; most have, and drop out here.
 2. Similar texts of one size are put into groups. The token-group matrix holds the union of each group's shingles. How many
    of a text's shingles are in that union bounds its overlap with every text in the group. Groups below the needed overlap
    stay closed.
-3. Groups of near copies are linked through their most typical text, which takes one comparison per member. Only texts that
-   this leaves apart are compared with the single members of the groups open to them.
+3. Near copies are first linked through a few comparisons each, mostly with their most typical text. Only texts that this
+   leaves apart are compared with the single members of the groups open to them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ FILTER_BITS = 1 << 26
 BAND = 1.08
 #: In how many ways near copies are brought together with their most typical text.
 MEETINGS = 4
+#: About so many of the sets that meet in a crowded place are also compared with each other.
+BLOCK = 32
+#: Codes from here on, about a third of all, show which texts may link to others. Each text must have more of them than it
+#: can lack in a similar one, or it stays in without need.
+PROBED_FROM = int(0.36 * 2**63)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F],
                 np.uint64)
 
@@ -49,22 +54,28 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return np.unique(runs.view(np.int64))
 
 
-def _half(words: int, needed: int) -> Callable:
-    """`shingle, set_id, spare` for the half of all shingles with codes from 0, and one row more for each set.
+def _least(found: np.ndarray) -> np.ndarray:
+    """For each way to meet, the shingle whose code comes first when mixed in that way."""
+    mixed = found.view(np.uint64)[None, :] * _MIX[:MEETINGS, None]
+    return found[(mixed ^ (mixed >> np.uint64(31))).argmin(1)]
+
+
+def _probed(words: int, needed: int) -> Callable:
+    """`shingle, set_id, spare` for all shingles with codes from `PROBED_FROM`, and one row more for each set.
 
     `spare` is how many shingles a set can lack in another and still link to it.
     """
-    def half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             found = [s for text in as_bytes(batch.column("text")) if len(s := shingles(text, words))]
             ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
             spare = np.array([len(s) * (100 - needed) // 100 for s in found], np.int64)
-            found = [np.append(s[np.searchsorted(s, 0):], id_ | np.int64(-1 << 63)) for s, id_ in zip(found, ids, strict=True)]
+            found = [np.append(s[np.searchsorted(s, PROBED_FROM):], id_ | np.int64(-1 << 63)) for s, id_ in zip(found, ids, strict=True)]
             sizes = [len(s) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*found, np.empty(0, np.int64)])), pa.array(np.repeat(ids, sizes)),
                  pa.array(np.repeat(spare, sizes))], names=["shingle", "set_id", "spare"])
-    return half
+    return probed
 
 
 def _open_sets(words: int, open_) -> Callable:
@@ -76,10 +87,12 @@ def _open_sets(words: int, open_) -> Callable:
             ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64)
             place = ids & np.uint64(FILTER_BITS - 1)
             held = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1)
+            kept = [s if h and len(s) else None for s, h in zip(found, held, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids.view(np.int64)), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([s if h else None for s, h in zip(found, held, strict=True)], pa.list_(pa.int64()))],
-                names=["doc_id", "set_id", "n_shingles", "shingles"])
+                 pa.array(kept, pa.list_(pa.int64())),
+                 pa.array([None if s is None else _least(s) for s in kept], pa.list_(pa.int64()))],
+                names=["doc_id", "set_id", "n_shingles", "shingles", "least"])
     return open_sets
 
 
@@ -107,79 +120,69 @@ def _similar(pairs: DataFrame, sets: DataFrame, needed: int) -> DataFrame:
     return both.where(F.expr(f"100 * shared >= {needed} * (low_n + high_n - shared)")).select("low", "high")
 
 
-def _shared_shingles(sets: DataFrame, needed: int) -> DataFrame:
-    """`set_id, n, shingle, uses`: shingles that several sets hold, of the sets that still have enough of them."""
-    left = sets
-    for _ in range(2):
-        tokens = left.select("set_id", "n", F.explode("shingles").alias("shingle"))
-        uses = tokens.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
-        shared = stored(tokens.join(uses, "shingle"), "shared")
-        enough = shared.groupBy("set_id", "n").agg(F.count("*").alias("held")).where(F.col("held") >= _least_overlap(F.col("n"), None, needed))
-        left = left.join(enough.select("set_id"), "set_id", "left_semi")
-    return stored(shared.join(enough.select("set_id"), "set_id", "left_semi"), "shared")
+def _by_meeting(sets: DataFrame, needed: int) -> DataFrame:
+    """Links that take a few comparisons a set, however many sets are alike.
 
+    Sets meet in a place if the first of their shingles is the same in one way of mixing. They are compared with the most
+    typical one there, which meets most: a text rather than its edited copies. That text may not be among them, so crowds
+    are also dealt into small blocks, whose members are compared with each other.
+    """
+    met = stored(sets.select("set_id", F.posexplode("least").alias("way", "shingle")), "met")
+    crowds = met.groupBy("way", "shingle").agg(F.count("*").alias("members")).where("members > 1")
+    placed = stored(met.join(crowds, ["way", "shingle"]), "placed")
+    typical = placed.groupBy("set_id").agg(F.sum("members").alias("typical"))
+    placed = placed.join(typical, "set_id")
+    centres = placed.groupBy("way", "shingle").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
+    pairs = (placed.join(centres, ["way", "shingle"]).where("set_id != centre")
+             .select(F.least("set_id", "centre").alias("low"), F.greatest("set_id", "centre").alias("high")).distinct())
+    block = F.expr(f"pmod(xxhash64(set_id, way), ceil(members / {BLOCK}))")
+    dealt = placed.where(F.col("members") > BLOCK).select("set_id", F.struct("way", "shingle", block.alias("part")).alias("block"))
+    among = (dealt.alias("a").join(dealt.alias("b"), F.expr("a.block = b.block and a.set_id < b.set_id"))
+             .select(F.col("a.set_id").alias("low"), F.col("b.set_id").alias("high")))
+    return _similar(pairs.union(among).distinct(), sets, needed)
 
-def _by_typical_text(tokens: DataFrame, sets: DataFrame, needed: int) -> DataFrame:
-    """Links of sets to the most typical one among those they meet.
 
-    Sets meet if the smallest of their shingles under some hash is the same. The most typical has the most widely shared
-    shingles on average: a text rather than its edited copies.
+def _open_groups(sets: DataFrame, needed: int) -> DataFrame:
+    """`set_id, group, overlap`: the groups whose union of shingles leaves room for a set similar to this one.
+
+    `overlap` is how many of the set's shingles are in the union: no member of the group shares more.
     """
-    hashed = [F.min(F.struct(F.xxhash64("shingle", F.lit(i)).alias("hash"), "shingle")) for i in range(MEETINGS)]
-    met = (tokens.groupBy("set_id", "n").agg(F.sum("uses").alias("uses"), F.array(*hashed).alias("least"))
-           .select("set_id", F.expr("uses / n").alias("typical"), F.posexplode("least").alias("way", "least")))
-    met = met.select("set_id", "typical", F.struct("way", "least.shingle").alias("place"))
-    centres = met.groupBy("place").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"), F.count("*").alias("members"))
-    pairs = (met.join(centres.where("members > 1"), "place").where("set_id != centre")
-             .select(F.least("set_id", "centre").alias("low"), F.greatest("set_id", "centre").alias("high")).distinct())
-    return _similar(pairs, sets, needed)
-
-
-def _open_groups(tokens: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's group, and `set_id, group`: the groups that may hold a set similar to it."""
-    top = F.max(F.struct("uses", "shingle"))["shingle"]
-    grouped = stored(tokens.groupBy("set_id", "n").agg(top.alias("top")).select(
-        "set_id", "n", F.floor(F.log("n") / float(np.log(BAND))).alias("band"), "top")
-        .withColumn("group", F.xxhash64("top", "band")), "groups")
-    smallest = grouped.groupBy("group").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
-    members = tokens.select("set_id", "shingle").join(grouped.select("set_id", "group"), "set_id")
-    matrix = members.groupBy("shingle", "group").agg(F.count("*").alias("holders")).join(smallest, "group")
-    own = F.when(F.col("t.group") == F.col("m.group"), 1).otherwise(0)  # a set's own shingles say nothing about others
-    bound = (tokens.join(grouped.select("set_id", "group"), "set_id").alias("t").join(matrix.alias("m"), "shingle")
-             .where((F.col("m.holders") > own) & F.expr(f"100 * m.most_n >= {needed} * t.n and 100 * t.n >= {needed} * m.least_n"))
-             .groupBy("t.set_id", "t.n", "m.group", "m.least_n").agg(F.count("*").alias("overlap")))
-    fits = ((F.col("overlap") >= _least_overlap(F.col("n"), F.col("least_n"), needed))
-            & (F.col("overlap") >= _least_overlap(F.col("n"), None, needed)))
-    return grouped.select("set_id", "n", "group"), stored(bound.where(fits).select("set_id", "group"), "open-groups")
-
-
-def _within_groups(tokens: DataFrame, sets: DataFrame, components: DataFrame, needed: int) -> DataFrame:
-    """Links between sets in different components, found by comparing sets with the members of the groups open to them."""
-    groups, open_ = _open_groups(tokens, needed)
-    placed = stored(groups.join(components, groups["set_id"] == components["id"], "left").select(
-        "set_id", "group", F.coalesce("component", "set_id").alias("component")), "placed")
+    reach = int(np.log(100 / needed) / np.log(BAND)) + 1
+    tokens = sets.select("set_id", "n", "group", "band", F.explode("shingles").alias("shingle"))
+    matrix = tokens.groupBy("shingle", "group", "band").agg(F.count("*").alias("holders"))
+    others = F.expr("m.holders > if(t.group = m.group, 1, 0)")  # a set's own shingles say nothing about others
+    overlaps = (tokens.alias("t").join(matrix.alias("m"), "shingle")
+                .where(others & F.expr(f"abs(t.band - m.band) <= {reach}"))
+                .groupBy("t.set_id", "t.n", "m.group").agg(F.count("*").alias("overlap")))
+    smallest = sets.groupBy("group").agg(F.min("n").alias("least_n"))
+    room = F.greatest(_least_overlap(F.col("n"), F.col("least_n"), needed), _least_overlap(F.col("n"), None, needed))
+    enough = overlaps.where(F.col("overlap") >= _least_overlap(F.col("n"), None, needed))
+    return enough.join(smallest, "group").where(F.col("overlap") >= room).select("set_id", "group", "overlap")
+
+
+def _within_groups(sets: DataFrame, components: DataFrame, needed: int) -> DataFrame:
+    """Links between sets in different components, found by comparing sets with the members of the groups open to them.
+
+    Of two components, the smaller one asks. Both sets of a pair must find the other's group open.
+    """
+    open_ = stored(_open_groups(sets, needed), "open-groups")
+    placed = sets.select("set_id", "n", "group").join(components, F.col("set_id") == F.col("id"), "left").select(
+        "set_id", "n", "group", F.coalesce("component", "set_id").alias("component"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
+    placed = stored(placed.join(open_.select("set_id").distinct(), "set_id", "left_semi").join(sizes, "component"), "placed")
     one = placed.groupBy("group").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    # A group that lies in the set's own component has no new link for it.
-    asked = stored(open_.join(placed.select("set_id", "component"), "set_id").join(one, "group")
-                   .where("component != first or component != last").select("set_id", "group"), "asked")
-    sizes = placed.groupBy("component").agg(F.count("*").alias("members"))
-    active = placed.join(open_.select("set_id").distinct(), "set_id", "left_semi").join(sizes, "component")
-    # As many shingles as may be missing in the other set, and one more: it holds one of them. The rarest are the best.
-    may_miss = F.col("n") - _least_overlap(F.col("n"), None, needed) - (F.col("n") - F.size("rarest"))
-    probes = (tokens.join(asked.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("rarest"))
-              .select("set_id", F.explode(F.slice("rarest", F.lit(1), F.greatest(may_miss, F.lit(0)).cast("int") + 1)["shingle"]).alias("shingle"))
-              .join(active, "set_id"))
-    held = tokens.select("set_id", "shingle").join(active, "set_id")
-    # The set in the smaller component asks; the other one needs a group open to it as well.
-    met = (probes.alias("x").join(held.alias("y"), F.expr(
-        "x.shingle = y.shingle and x.component != y.component "
-        "and (x.members < y.members or (x.members = y.members and x.component < y.component))"))
+    asked = (open_.withColumnRenamed("group", "asked").join(placed, "set_id")
+             .join(one.withColumnRenamed("group", "asked"), "asked")
+             .where("component != first or component != last"))  # else the group lies in the set's own component
+    room = f"{100 + needed} * overlap >= {needed} * (x.n + y.n)"
+    met = (asked.alias("x").join(placed.alias("y"), F.expr(
+        "x.asked = y.group and x.component != y.component "
+        f"and (x.size < y.size or (x.size = y.size and x.component < y.component)) and {room}"))
         .select(F.col("x.set_id").alias("a"), F.col("x.group").alias("a_group"), F.col("y.set_id").alias("b"),
-                F.col("y.group").alias("b_group")).distinct())
-    for one_, other in (("a", "b"), ("b", "a")):
-        met = met.join(open_.select(F.col("set_id").alias(one_), F.col("group").alias(f"{other}_group")), [one_, f"{other}_group"], "left_semi")
-    return _similar(met.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")), sets, needed)
+                (F.col("x.n") + F.col("y.n")).alias("both_n")))
+    both = met.join(open_.select(F.col("set_id").alias("b"), F.col("group").alias("a_group"), "overlap"), ["b", "a_group"]).where(
+        f"{100 + needed} * overlap >= {needed} * both_n")
+    return _similar(both.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")), sets, needed)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, needed: int = 80) -> DataFrame:
@@ -191,18 +194,20 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, needed: int = 80)
     in it, when it is null. Shingles are told apart by 64-bit hashes.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-    alone = (texts.select("text").mapInArrow(_half(shingle_words, needed), "shingle long, set_id long, spare long")
+    alone = (texts.select("text").mapInArrow(_probed(shingle_words, needed), "shingle long, set_id long, spare long")
              .groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"), F.min("spare").alias("spare"))
              .where("set_id = last").groupBy("set_id", "spare").agg(F.count("*").alias("alone")))
     open_ = spark.sparkContext.broadcast(_bitmap(alone.where("alone - 1 <= spare")))
     all_sets = stored(texts.mapInArrow(
-        _open_sets(shingle_words, open_), "doc_id long, set_id long, n_shingles long, shingles array<long>"), "sets")
-    sets = stored(all_sets.where("shingles is not null and n_shingles > 0").groupBy("set_id", F.col("n_shingles").alias("n"))
-                  .agg(F.any_value("shingles").alias("shingles")), "open-sets")
-    tokens = _shared_shingles(sets, needed)
-    links = stored(_by_typical_text(tokens, sets, needed), "typical")
+        _open_sets(shingle_words, open_),
+        "doc_id long, set_id long, n_shingles long, shingles array<long>, least array<long>"), "sets")
+    band = F.floor(F.log("n") / float(np.log(BAND)))
+    sets = stored(all_sets.where("shingles is not null").groupBy("set_id", F.col("n_shingles").alias("n"))
+                  .agg(F.any_value("shingles").alias("shingles"), F.any_value("least").alias("least"))
+                  .withColumn("band", band).withColumn("group", F.xxhash64(F.col("least")[0], "band")), "open-sets")
+    links = stored(_by_meeting(sets, needed), "meetings")
     components = connected_components(links)
-    more = stored(_within_groups(tokens, sets, components, needed), "within-groups")
+    more = stored(_within_groups(sets, components, needed), "within-groups")
     if not more.isEmpty():
         components = connected_components(links.union(more))
     named = (all_sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
