@@ -31,6 +31,10 @@ BAND = 1.08
 MEETINGS = 4
 #: About so many of the sets that meet in a crowded place are also compared with each other.
 BLOCK = 32
+#: A shingle in more sets than this is common. Common ones are looked up only for sets made up of them.
+COMMON = 64
+#: Sets of up to so many bytes in all are sent to every executor to be compared; more are joined by a shuffle.
+BROADCAST_BYTES = 48 << 20
 #: Codes from here on, about a third of all, show which texts may link to others. Each text must have more of them than it
 #: can lack in a similar one, or it stays in without need.
 PROBED_FROM = int(0.36 * 2**63)
@@ -116,6 +120,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, needed: int) -> DataFrame:
     """Those pairs of sets (`low`, `high`) that overlap by `needed` percent."""
     a, b = (sets.select(F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("shingles").alias(f"{side}_shingles"))
             for side in ("low", "high"))
+    if (sets.agg(F.sum("n")).first()[0] or 0) * 8 <= BROADCAST_BYTES:
+        a, b = F.broadcast(a), F.broadcast(b)
     both = pairs.join(a, "low").join(b, "high").withColumn("shared", F.size(F.array_intersect("low_shingles", "high_shingles")))
     return both.where(F.expr(f"100 * shared >= {needed} * (low_n + high_n - shared)")).select("low", "high")
 
@@ -149,11 +155,21 @@ def _open_groups(sets: DataFrame, needed: int) -> DataFrame:
     """
     reach = int(np.log(100 / needed) / np.log(BAND)) + 1
     tokens = sets.select("set_id", "n", "group", "band", F.explode("shingles").alias("shingle"))
+    common = stored(tokens.groupBy("shingle").count().where(F.col("count") > COMMON).select("shingle"), "common")
+    held = tokens.join(common, "shingle").groupBy("set_id").agg(F.count("*").alias("common"))
+    # A set with enough other shingles shares one of those with any similar set. Its common ones count as shared everywhere.
+    of_common = stored(held.join(sets.select("set_id", "n"), "set_id").select(
+        "set_id", "common", (F.col("common") >= _least_overlap(F.col("n"), None, needed)).alias("all")), "of-common")
+    asked = (tokens.join(common, "shingle", "left_anti")
+             .union(tokens.join(of_common.where("all").select("set_id"), "set_id", "left_semi").join(common, "shingle", "left_semi")
+                    .select("shingle", "set_id", "n", "group", "band")))
     matrix = tokens.groupBy("shingle", "group", "band").agg(F.count("*").alias("holders"))
     others = F.expr("m.holders > if(t.group = m.group, 1, 0)")  # a set's own shingles say nothing about others
-    overlaps = (tokens.alias("t").join(matrix.alias("m"), "shingle")
+    overlaps = (asked.alias("t").join(matrix.alias("m"), "shingle")
                 .where(others & F.expr(f"abs(t.band - m.band) <= {reach}"))
-                .groupBy("t.set_id", "t.n", "m.group").agg(F.count("*").alias("overlap")))
+                .groupBy("t.set_id", "t.n", "m.group").agg(F.count("*").alias("found"))
+                .join(of_common, "set_id", "left")
+                .withColumn("overlap", F.expr("found + if(all, 0, coalesce(common, 0))")))
     smallest = sets.groupBy("group").agg(F.min("n").alias("least_n"))
     room = F.greatest(_least_overlap(F.col("n"), F.col("least_n"), needed), _least_overlap(F.col("n"), None, needed))
     enough = overlaps.where(F.col("overlap") >= _least_overlap(F.col("n"), None, needed))
