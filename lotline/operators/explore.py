@@ -4,32 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import percent, round_half_even
 from lotline.functions.parse import parse_date, parse_double
 from lotline.functions.text import strip
 from lotline.operators.ingest import residential_mask
-from lotline.operators.profile import _value_long, numeric_stats
+from lotline.operators.profile import _value_long
 from lotline.operators.quantiles import exact_quantiles
-from lotline.rules import SUMMARY_FIELDS
+from lotline.rules import SUMMARY_FIELDS, SUMMARY_PROBS
 
 BINS = 50
 
 
-def numeric_distribution(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS,
-                         k: float = 1.5) -> DataFrame:
+def field_values(df: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
+    """`field, value, rows`: each parsed value of the fields with its number of rows; null counts the missing ones."""
+    return _value_long(df, fields).groupBy("field", "value").agg(F.count("*").alias("rows"))
+
+
+def field_statistics(values: DataFrame) -> DataFrame:
+    """Per field of `field_values`: counts, mean, extremes and quantiles, all from one search, and the quartiles of the
+    trimmed values (`trimmed`), from a second one."""
+    counts = values.groupBy("field").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("numeric_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("missing_count"),
+        F.try_divide(F.sum(F.col("value") * F.col("rows")), F.sum(F.when(F.col("value").isNotNull(), F.col("rows")))).alias("mean"))
+    found = exact_quantiles(values, ["field"], "value", {"min": 0.0, **dict(SUMMARY_PROBS), "max": 1.0}, weight="rows")
+    # Where no value lies between the outer percents, none is trimmed.
+    between = values.join(F.broadcast(found), "field").where("value between p01 and p99").groupBy("field").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"))
+    found = found.join(between, "field", "left").withColumns({"low": F.coalesce("low", "min"), "high": F.coalesce("high", "max")})
+    quartiles = exact_quantiles(trimmed_values(values, found), ["field"], "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, weight="rows")
+    return counts.join(found, "field").join(quartiles, "field")
+
+
+def trimmed_values(values: DataFrame, stats: DataFrame) -> DataFrame:
+    """The values between the outer percents of their field, which become its range `low` to `high`."""
+    limits = stats.select("field", "low", "high")
+    return values.join(F.broadcast(limits), "field").where("value between low and high")  # one row a field
+
+
+def numeric_distribution(values: DataFrame, stats: DataFrame, kind: str, k: float = 1.5) -> DataFrame:
     """Unrounded summary with 1.5 IQR bounds and counts strictly beyond them (invalid values included)."""
-    stats = numeric_stats(df, fields).where(F.col("numeric_count") > 0)
     iqr = F.col("p75") - F.col("p25")
     stats = stats.withColumns({"iqr": iqr, "lower_bound": F.col("p25") - F.lit(k) * iqr,
                                "upper_bound": F.col("p75") + F.lit(k) * iqr})
-    long = _value_long(df, fields).where(F.col("value").isNotNull())
-    b = F.broadcast(stats.select("field", "lower_bound", "upper_bound"))
-    beyond = long.join(b, "field").groupBy("field").agg(
-        F.count_if(F.col("value") < F.col("lower_bound")).alias("below_count"),
-        F.count_if(F.col("value") > F.col("upper_bound")).alias("above_count"))
+    beyond = values.join(F.broadcast(stats.select("field", "lower_bound", "upper_bound")), "field").groupBy("field").agg(
+        F.sum(F.when(F.col("value") < F.col("lower_bound"), F.col("rows"))).alias("below_count"),
+        F.sum(F.when(F.col("value") > F.col("upper_bound"), F.col("rows"))).alias("above_count"))
     return stats.join(beyond, "field", "left").select(
         F.lit(kind).alias("kind"), "field", "numeric_count", "missing_count", "min", "p01", "p05", "p25", "median",
         "mean", "p75", "p95", "p99", "max", "iqr", "lower_bound", "upper_bound",
@@ -37,61 +60,39 @@ def numeric_distribution(df: DataFrame, kind: str, fields: Sequence[str] = SUMMA
         F.coalesce("above_count", F.lit(0)).alias("above_count"))
 
 
-def trimmed_values(df: DataFrame, fields: Sequence[str] = SUMMARY_FIELDS) -> DataFrame:
-    """(field, value, trimmed) where trimmed marks values in [p01, p99], or all values when none are."""
-    long = _value_long(df, fields).where(F.col("value").isNotNull())
-    q = exact_quantiles(long, ["field"], "value", {"p01": 0.01, "p99": 0.99})
-    j = long.join(F.broadcast(q), "field")
-    inside = (F.col("value") >= F.col("p01")) & (F.col("value") <= F.col("p99"))
-    j = j.withColumn("_in", inside)
-    cnt = j.groupBy("field").agg(F.count_if(F.col("_in")).alias("_n_in"))
-    return j.join(F.broadcast(cnt), "field").withColumn(
-        "trimmed", F.col("_in") | (F.col("_n_in") == 0)).select("field", "value", "trimmed")
-
-
-def trimmed_histogram(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS, bins: int = BINS) -> DataFrame:
+def trimmed_histogram(values: DataFrame, stats: DataFrame, kind: str, bins: int = BINS) -> DataFrame:
     """Equal-width bins over the trimmed values; the maximum falls in the last bin; empty bins are 0."""
-    t = trimmed_values(df, fields).where(F.col("trimmed"))
-    rng = t.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-
-    def edge(i):
-        return F.col("lo") + i.cast("double") * w
-
-    j = t.join(F.broadcast(rng), "field")
-    raw = F.when(F.col("hi") > F.col("lo"), F.least(F.floor((F.col("value") - F.col("lo")) * F.lit(float(bins))
-                                                            / (F.col("hi") - F.col("lo"))), F.lit(bins - 1)))\
-        .otherwise(F.lit(0)).cast("long")
-    j = j.withColumn("_i", raw)
-    j = j.withColumn("_i", F.when(F.col("hi") == F.col("lo"), F.col("_i"))
-                     .when((F.col("_i") > 0) & (F.col("value") < edge(F.col("_i"))), F.col("_i") - 1)
-                     .when((F.col("_i") < bins - 1) & (F.col("value") >= edge(F.col("_i") + 1)), F.col("_i") + 1)
-                     .otherwise(F.col("_i")))
-    counts = j.groupBy("field", (F.col("_i") + 1).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.select("field", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counts, ["field", "bin"], "left")
-    hi_edge = F.when(F.col("bin") == bins, F.col("hi")).otherwise(edge(F.col("bin")))
-    return out.select(F.lit(kind).alias("kind"), "field", "bin", edge(F.col("bin") - 1).alias("bin_low"),
-                      hi_edge.alias("bin_high"), F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-
-
-def boxplot_stats(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS, k: float = 1.5) -> DataFrame:
+    width = (F.col("high") - F.col("low")) / F.lit(float(bins))
+
+    def edge(i: Column) -> Column:
+        return F.col("low") + i.cast("double") * width
+
+    # A value on an edge can come out one bin off in floating point, so its bin is checked against the edges.
+    near = F.least(F.floor((F.col("value") - F.col("low")) * F.lit(float(bins)) / (F.col("high") - F.col("low"))), F.lit(bins - 1))
+    place = (F.when((F.col("_near") > 0) & (F.col("value") < edge(F.col("_near"))), F.col("_near") - 1)
+             .when((F.col("_near") < bins - 1) & (F.col("value") >= edge(F.col("_near") + 1)), F.col("_near") + 1)
+             .otherwise(F.col("_near")))
+    counts = (trimmed_values(values, stats).withColumn("_near", F.when(F.col("high") > F.col("low"), near).otherwise(F.lit(0)).cast("long"))
+              .withColumn("_near", F.when(F.col("high") > F.col("low"), place).otherwise(F.col("_near")))
+              .groupBy("field", (F.col("_near") + 1).cast("int").alias("bin")).agg(F.sum("rows").alias("count")))
+    grid = stats.select("field", "low", "high", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(counts, ["field", "bin"], "left").select(
+        F.lit(kind).alias("kind"), "field", "bin", edge(F.col("bin") - 1).alias("bin_low"),
+        F.when(F.col("bin") == bins, F.col("high")).otherwise(edge(F.col("bin"))).alias("bin_high"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+def boxplot_stats(values: DataFrame, stats: DataFrame, kind: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and flier count of trimmed values, plus untrimmed median, min and max."""
-    tv = trimmed_values(df, fields)
-    t = tv.where(F.col("trimmed"))
-    tq = exact_quantiles(t, ["field"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    fences = tq.withColumns({"_lo": F.col("q1") - F.lit(k) * iqr, "_hi": F.col("q3") + F.lit(k) * iqr})
-    j = t.join(F.broadcast(fences), "field")
-    whisk = j.groupBy("field").agg(
+    fences = stats.withColumns({"_lo": F.col("q1") - F.lit(k) * iqr, "_hi": F.col("q3") + F.lit(k) * iqr})
+    whiskers = (trimmed_values(values, stats).join(F.broadcast(fences.select("field", "_lo", "_hi")), "field").groupBy("field").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("low_whisker"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("high_whisker"),
-        F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("fliers"))
-    untrimmed = exact_quantiles(tv, ["field"], "value", {"untrimmed_median": 0.5, "untrimmed_min": 0.0,
-                                                          "untrimmed_max": 1.0})
-    return fences.join(whisk, "field").join(untrimmed, "field").select(
-        F.lit(kind).alias("kind"), "field", "q1", "median", "q3", "low_whisker", "high_whisker", "fliers",
-        "untrimmed_median", "untrimmed_min", "untrimmed_max")
+        F.coalesce(F.sum(F.when((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")), F.col("rows"))), F.lit(0)).alias("fliers")))
+    return fences.join(whiskers, "field").select(
+        F.lit(kind).alias("kind"), "field", "q1", F.col("q2").alias("median"), "q3", "low_whisker", "high_whisker", "fliers",
+        F.col("median").alias("untrimmed_median"), F.col("min").alias("untrimmed_min"), F.col("max").alias("untrimmed_max"))
 
 
 def capped_sample(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS, cap: int = 100_000,

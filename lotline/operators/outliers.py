@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import relative_change, safe_ratio
-from lotline.operators.quantiles import exact_quantiles
+from lotline.operators.quantiles import bracketed_quantiles
 from lotline.rules import GAP_REASONS, RATIO_REASON, Metric, OutlierRule
 
 FENCE_PROBS = {"min": 0.0, "p01": 0.01, "p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95,
@@ -21,10 +21,6 @@ VERDICT_FLAGS = ("BusinessRuleInvalidFlag", "CoreIQRFlag", "ReviewIQRFlag", "Ext
                  "AnyIQRFlag", "AnyOutlierFlag", "AnalysisExcludeFlag")
 
 
-class NoValidValues(ValueError):
-    pass
-
-
 class ReconcileFailed(RuntimeError):
     pass
 
@@ -62,9 +58,12 @@ def iqr_thresholds(featured: DataFrame, rule: OutlierRule) -> DataFrame:
     counts = long.groupBy("kind", "metric").agg(
         F.count(F.lit(1)).alias("total"), F.count("value").alias("populated"),
         F.count_if(F.col("_valid")).alias("valid"))
+    # Every metric has a row, so that one without any value is noticed too.
+    metrics = featured.sparkSession.createDataFrame([(rule.kind, m.name) for m in rule.metrics], "kind string, metric string")
+    counts = F.broadcast(metrics).join(counts, ["kind", "metric"], "left").fillna(0, ["total", "populated", "valid"])
     counts = counts.withColumns({"missing": F.col("total") - F.col("populated"),
                                  "invalid": F.col("populated") - F.col("valid")})
-    q = exact_quantiles(long.where(F.col("_valid")), ["kind", "metric"], "value", FENCE_PROBS)
+    q = bracketed_quantiles(long.where(F.col("_valid")), ["kind", "metric"], "value", FENCE_PROBS)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumns({"iqr": iqr,
                             "lower_1_5": F.col("q1") - F.lit(rule.fence_k) * iqr,
@@ -251,7 +250,7 @@ def before_after(flagged: DataFrame, rule: OutlierRule, kind: str) -> DataFrame:
     long = (flagged.select(F.inline(arr), F.explode(sides).alias("side")).where(F.col("side").isNotNull()))
     stats = long.groupBy("metric", "side").agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("populated"),
                                                F.avg("value").alias("mean"))
-    med = exact_quantiles(long, ["metric", "side"], "value", {"median": 0.5})
+    med = bracketed_quantiles(long, ["metric", "side"], "value", {"median": 0.5})
     both = stats.join(med, ["metric", "side"], "left")
 
     def side(s, c):

@@ -27,6 +27,10 @@ from lotline.functions.numbers import lerp
 from lotline.session import checkpoint_root
 
 
+#: Summaries of so many groups (some 10 MB) are sent to every executor; more are joined by a shuffle.
+FEW_GROUPS = 20_000
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
                     count_name: str | None = None, ranks: Mapping[str, object] | None = None,
                     upto: tuple[str, Sequence] | None = None, weight: str | None = None) -> DataFrame:
@@ -91,6 +95,59 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     return values.groupBy(*by).agg(*map(quantile, names), *counts)
 
 
+def bracketed_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
+                        count_name: str | None = None, rank_error: float = 0.0005) -> DataFrame:
+    """`exact_quantiles` for few groups of any size: one row per group with a column per entry of `probs`.
+
+    A first pass summarises each group in a mergeable sketch, which brackets every needed rank between two values. A
+    second pass counts the values outside the brackets and keeps only those inside apart. These few are ranked exactly.
+    Should a sketch have missed a rank, the groups concerned take the longer way.
+    """
+    checkpoint_root(df.sparkSession)
+    keys, v = list(keys), F.col(value).cast("double")
+    data = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    order = sorted(probs, key=probs.get)
+    slack = 3 * rank_error
+    marks = [m for name in order for m in (max(0.0, probs[name] - slack), min(1.0, probs[name] + slack))]
+    sketch = data.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_least"), F.max("_v").alias("_most"),
+                                     F.percentile_approx("_v", marks, round(1 / rank_error)).alias("_marks"))
+
+    def mark(i: int) -> Column:
+        p = probs[order[i // 2]]
+        return F.col("_least") if p == 0 or marks[i] == 0 else F.col("_most") if p == 1 or marks[i] == 1 else F.col("_marks")[i]
+
+    groups = sketch.select(*keys, "_n", F.array(*[mark(2 * i) for i in range(len(order))]).alias("_lows"),
+                           F.array(*[mark(2 * i + 1) for i in range(len(order))]).alias("_highs")).checkpoint(eager=True)
+    # How many brackets begin at or below a value tells its place among them; values past the last of those are only counted.
+    begun = F.size(F.filter("_lows", lambda low: low <= F.col("_v")))
+    inside = F.col("_v") <= F.try_element_at("_highs", F.greatest("_begun", F.lit(1)))
+    few = F.broadcast(groups) if groups.count() <= FEW_GROUPS else groups
+    counted = (data.join(few, keys).withColumn("_begun", begun)
+               .select(*keys, "_begun", F.when((F.col("_begun") > 0) & inside, F.col("_v")).alias("_v"))
+               .groupBy(*keys, "_begun", "_v").agg(F.count("*").alias("_w")))
+    so_far = Window.partitionBy(*keys).orderBy("_begun", F.asc_nulls_last("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_end", F.sum("_w").over(so_far)).join(few.select(*keys, "_n"), keys)
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_w") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    found = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"), *[
+        at_rank(f((F.col("_n") - 1) * F.lit(float(probs[name])))).alias(f"_{side}_{name}")
+        for name in order for side, f in (("low", F.floor), ("high", F.ceil))]).checkpoint(eager=True)
+
+    def quantile(name: str) -> Column:
+        low, high, at = F.col(f"_low_{name}"), F.col(f"_high_{name}"), (F.col("_n") - 1) * F.lit(float(probs[name]))
+        return F.when(low == high, low).otherwise(lerp(low, high, at - F.floor(at))).alias(name)
+
+    counts = [F.col("_n").alias(count_name)] if count_name else []
+    missed = found.where(" or ".join(f"`_{side}_{name}` is null" for name in order for side in ("low", "high")))
+    out = found.select(*keys, *map(quantile, probs), *counts)
+    if missed.isEmpty():
+        return out
+    again = df.join(missed.select(*keys), keys, "left_semi")
+    return out.join(missed.select(*keys), keys, "left_anti").unionByName(exact_quantiles(again, keys, value, probs, count_name))
+
+
 def _running(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add the weight before each row (`_start`) and up to it (`_end`), within `keys`."""
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,10 +7,10 @@ all sit in the point's band, so a point needs only its band's edges:
 
     inside  <=>  odd number of eastward ray crossings  OR  on an edge
 
-(even-odd rule; holes and multiple parts come out right because their rings
-add crossings). Points join the banded edge table on the band number, an
-equi-join, and the parity is evaluated with higher-order array functions in
-the JVM.
+(even-odd rule within one part; its holes come out right because their rings
+add crossings). Points join an index of square cells, an equi-join, and the
+parity is evaluated with higher-order array functions in the JVM. Cells wholly
+inside a part need no test at all.
 """
 
 from __future__ import annotations
@@ -126,44 +126,47 @@ def valid_point(lon: Column, lat: Column) -> Column:
 
 
 def mark_inside(rows: DataFrame, region_edges: DataFrame, lon: str = "Longitude", lat: str = "Latitude",
-                out: str = "inside", band: float = DEFAULT_BAND, inclusive: bool = True) -> DataFrame:
-    """Add a boolean `out`: the row's point lies inside the region (never null).
+                out: str = "inside") -> DataFrame:
+    """Add a boolean `out`: the row's point lies inside some part of the region (`feature_no`), holes left out (never null)."""
+    near = near_features(rows, region_edges, ["feature_no"], lon, lat, "_region")
+    return near.withColumn(out, F.size("_region") > 0).drop("_region")
 
-    All parts and rings of the region share one edge array per band, so each
-    row matches at most one band row and the join never multiplies rows. The
-    banded region is broadcast when small, so the wide rows are not shuffled.
+
+def cell_covering(feature_edges: DataFrame, feature_cols: Sequence[str], cell: float = DEFAULT_BAND) -> DataFrame:
+    """Which square cells each feature part reaches into: `_band, _cell`, the part's columns and bounding box, and `edges`.
+
+    A cell that no edge of the part comes near lies wholly inside or outside. Inside cells have no `edges`: their points need
+    no test. Outside cells are left out. Other cells hold the part's edges in their latitude band.
     """
-    bands = banded_edges(region_edges.withColumn("_g", F.lit(0)), ["_g"], band).select(
-        F.col("band").alias("_band"), F.col("edges").alias("_edges"),
-        "min_x", "max_x", "min_y", "max_y")
-    px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
-    keyed = rows.withColumn("_band", F.when(valid_point(px, py), band_of(py, band)))
-    joined = keyed.join(checked_broadcast(bands, F.size("_edges")), "_band", "left")
-    in_box = (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y"))
-    flag = F.coalesce(F.when(F.col("_edges").isNotNull() & in_box,
-                             inside_expr(F.col("_edges"), px, py, inclusive)), F.lit(False))
-    return joined.withColumn(out, flag).drop("_band", "_edges", "min_x", "max_x", "min_y", "max_y")
+    parts = banded_edges(feature_edges, [*feature_cols, "part"], cell)
+    cells = parts.withColumn("_cell", F.explode(F.sequence(band_of(F.col("min_x"), cell), band_of(F.col("max_x"), cell))))
+    west, south = F.col("_cell") * F.lit(cell), F.col("band") * F.lit(cell)
+    border = F.exists("edges", lambda e: (F.greatest(e["x1"], e["x2"]) >= west - EDGE_TOLERANCE)
+                      & (F.least(e["x1"], e["x2"]) <= west + cell + EDGE_TOLERANCE))
+    within = inside_expr(F.col("edges"), west + cell / 2, south + cell / 2, inclusive=False)
+    return (cells.withColumn("_border", border).where(F.col("_border") | within)
+            .withColumn("edges", F.when(F.col("_border"), F.col("edges")).otherwise(F.array().cast(parts.schema["edges"].dataType)))
+            .withColumnRenamed("band", "_band").drop("_border"))
 
 
 def near_features(rows: DataFrame, feature_edges: DataFrame, feature_cols: Sequence[str], lon: str, lat: str, out: str,
                   cell: float = DEFAULT_BAND) -> DataFrame:
     """Add an array `out` of the features (`feature_cols`) with the row's point inside or on them.
 
-    Features are indexed by square cells: one row per cell holds the feature parts that reach into it, each with its
-    edges in the cell's latitude band. Rows without a valid point get keys that no cell has, spread over tasks.
+    Features are indexed by square cells: one row per cell holds the feature parts that reach into it (`cell_covering`).
+    Each part is tested alone, so overlapping ones all count. Rows without a valid point get keys that no cell has, spread
+    over tasks.
     """
-    parts = banded_edges(feature_edges, [*feature_cols, "part"], cell)
     part = F.struct(*feature_cols, "min_x", "max_x", "min_y", "max_y", "edges")
-    cells = (parts.withColumn("_cell", F.explode(F.sequence(band_of(F.col("min_x"), cell), band_of(F.col("max_x"), cell))))
-             .groupBy(F.col("band").alias("_band"), "_cell").agg(F.collect_list(part).alias("_near")))
+    cells = cell_covering(feature_edges, feature_cols, cell).groupBy("_band", "_cell").agg(F.collect_list(part).alias("_near"))
     index = checked_broadcast(cells, F.aggregate("_near", F.lit(0), lambda n, f: n + F.size(f["edges"])))
     px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
     nowhere = -F.lit(1 << 20) - F.pmod(F.monotonically_increasing_id(), F.lit(4096))
     keyed = rows.withColumns({"_band": F.when(valid_point(px, py), band_of(py, cell)).otherwise(nowhere),
                               "_cell": F.when(valid_point(px, py), band_of(px, cell))
                               .otherwise(F.lit(0)).cast("long")})
-    holding = F.filter("_near", lambda f: px.between(f["min_x"], f["max_x"]) & py.between(f["min_y"], f["max_y"])
-                       & inside_expr(f["edges"], px, py, inclusive=True))
+    holding = F.filter("_near", lambda f: (F.size(f["edges"]) == 0) | (
+        px.between(f["min_x"], f["max_x"]) & py.between(f["min_y"], f["max_y"]) & inside_expr(f["edges"], px, py)))
     found = F.array_distinct(F.transform(holding, lambda f: F.struct(*[f[c].alias(c) for c in feature_cols])))
     return (keyed.join(index, ["_band", "_cell"], "left")
             .withColumn(out, F.coalesce(found, F.array())).drop("_band", "_cell", "_near"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date
-from lotline.operators import cleaning, features, ingest, outliers, rates, serving
+from lotline.operators import cleaning, explore, features, ingest, outliers, rates, serving
 from lotline.operators.checks import require_columns
 from lotline.rules import EVENT_DATE, KINDS, OUTLIER_RULES, TYPED_FIELDS
 from lotline.session import new_work_dir
@@ -131,6 +131,16 @@ class ExportPipeline:
             return ingest.finish_source_position(placed, self.store(f"positions/{kind}", ingest.partition_offsets(placed)))
         return self._once(("combined", kind), build)
 
+    def field_values(self, kind: str) -> DataFrame:
+        """The numeric fields' values as delivered, parsed once, each with its number of rows (written)."""
+        return self._once(("field_values", kind), lambda: self.store(
+            f"field_values/{kind}", explore.field_values(self.residential(kind))))
+
+    def field_statistics(self, kind: str) -> DataFrame:
+        """Counts and quantiles of those values, which all exploratory reports share (written)."""
+        return self._once(("field_statistics", kind), lambda: self.store(
+            f"field_statistics/{kind}", explore.field_statistics(self.field_values(kind))))
+
     # ----------------------------------------------------------------- rates
     def monthly_rates(self) -> DataFrame:
         def build():
@@ -180,8 +190,9 @@ class ExportPipeline:
         def build():
             # `Month` (close month) is added below; Spark names are case-insensitive,
             # so the file month travels on as `file_month`.
-            src = require_columns(self.cleaned(kind), features.FEATURE_REQUIRED).withColumnRenamed(
-                "month", "file_month")
+            # Checked where cleaning has not yet put empty columns in place of absent coordinates.
+            require_columns(self.enriched(kind).drop(*self.dropped_columns(kind)), features.FEATURE_REQUIRED)
+            src = self.cleaned(kind).withColumnRenamed("month", "file_month")
             out = features.district_assign(features.market_metrics(src), self.district_edges())
             return self.store(f"featured/{kind}", out)
         return self._once(("featured", kind), build)

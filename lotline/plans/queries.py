@@ -125,18 +125,18 @@ def validate_exports(spark, data_dir):
 # --------------------------------------------------------------- explore
 def numeric_distribution(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.numeric_distribution(p.residential(k), k)).select(
+    return each_kind(lambda k: explore.numeric_distribution(p.field_values(k), p.field_statistics(k), k)).select(
         "kind", "field", "p25", "median", "p75", "iqr", "lower_bound", "upper_bound", "below_count", "above_count")
 
 
 def trimmed_histogram(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.trimmed_histogram(p.residential(k), k))
+    return each_kind(lambda k: explore.trimmed_histogram(p.field_values(k), p.field_statistics(k), k))
 
 
 def boxplot_stats(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.boxplot_stats(p.residential(k), k))
+    return each_kind(lambda k: explore.boxplot_stats(p.field_values(k), p.field_statistics(k), k))
 
 
 def capped_sample(spark, data_dir):

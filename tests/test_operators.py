@@ -11,8 +11,8 @@ from lotline.functions.parse import parse_date, parse_double
 from lotline.operators import ingest, outliers, serving
 from lotline.operators.cleaning import annotate, cleaned_rows, geo_exclusion_reasons
 from lotline.operators.features import district_assign
-from lotline.operators.quantiles import exact_quantiles
-from lotline.operators.spatial import polygon_edges
+from lotline.operators.quantiles import bracketed_quantiles, exact_quantiles
+from lotline.operators.spatial import mark_inside, polygon_edges
 from lotline.rules import Metric, OutlierRule
 
 
@@ -65,10 +65,35 @@ def test_exact_quantiles_on_a_hot_group(spark):
     vals = [float(x) for x in rng.integers(1, 5000, 3000)] + [777.0] * 2000
     rows = [("hot", v) for v in vals] + [("cold", 1.0), ("cold", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q": 0.37, "m": 0.5}).collect()}
-    assert got["hot"]["q"] == np.quantile(vals, 0.37)
-    assert got["hot"]["m"] == np.quantile(vals, 0.5)
-    assert got["cold"]["m"] == 2.0
+    for search in (exact_quantiles, bracketed_quantiles):
+        got = {r["g"]: r for r in search(df, ["g"], "v", {"q": 0.37, "m": 0.5}).collect()}
+        assert got["hot"]["q"] == np.quantile(vals, 0.37)
+        assert got["hot"]["m"] == np.quantile(vals, 0.5)
+        assert got["cold"]["m"] == 2.0
+
+
+@pytest.mark.parametrize("sketch", ["coarse", "fine", "wrong"])
+def test_bracketed_quantiles_equal_numpy(spark, sketch, monkeypatch):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    groups = {"wide": rng.normal(size=20_000), "few": rng.normal(size=7), "one": np.array([4.0]), "same": np.full(500, 2.5)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("wide", None), ("none", float("nan"))],
+                               "g string, v double").repartition(4)
+    probs = {"min": 0.0, "p01": 0.01, "q1": 0.25, "m": 0.5, "near": 0.501, "p99": 0.99, "max": 1.0}
+    if sketch == "wrong":  # a made-up sketch whose brackets miss every rank
+        monkeypatch.setattr(F, "percentile_approx", lambda _, marks, accuracy: F.array(*[F.lit(-1e9) for _ in marks]))
+    found = {r.g: r for r in bracketed_quantiles(df, ["g"], "v", probs, "n", 0.0001 if sketch == "fine" else 0.01).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g].n == len(values)
+        assert [found[g][name] for name in probs] == [np.quantile(values, p) for p in probs.values()]
+
+
+def test_a_metric_without_values_stops_the_fences(spark):
+    rule = OutlierRule("sold", (Metric("X", "positive"),))
+    for rows in ([], [("sold", 1, -1.0)]):
+        with pytest.raises(Exception, match="no valid value for metric X"):
+            outliers.iqr_thresholds(spark.createDataFrame(rows, "kind string, src_pos long, X double"), rule).collect()
 
 
 def test_monthly_file_select_and_missing_months(spark):
@@ -124,6 +149,18 @@ def test_geofence_cases(spark):
                        "positive_longitude": 0, "outside_non_ca_label": 0, "outside_ca_label": 2}
 
 
+def test_points_in_overlapping_parts_and_inside_cells(spark):
+    # A made-up region of two overlapping squares, the first with a hole that the second covers in part.
+    second = "[[[-118.5,34.2],[-117.0,34.2],[-117.0,35.5],[-118.5,35.5],[-118.5,34.2]]]"
+    third = "[[[-119.2,34.6],[-118.6,34.6],[-118.6,34.9],[-119.2,34.9],[-119.2,34.6]]]"
+    region = spark.createDataFrame([(0, "MultiPolygon", f"[{SQUARE},{second},{third}]")],
+                                   "feature_no long, geometry_type string, coordinates string")
+    points = [(-118.25, 35.05, True), (-117.5, 35.0, True), (-119.35, 34.75, False), (-119.1, 34.75, True), (-119.75, 35.55, True),
+              (-119.1, 34.95, False), (-116.9, 35.0, False), (-120.05, 34.05, False), (float("nan"), 35.0, False), (None, 35.0, False)]
+    df = spark.createDataFrame(points, "Longitude double, Latitude double, expected boolean")
+    assert mark_inside(df, polygon_edges(region, ["feature_no"])).where("inside != expected").count() == 0
+
+
 def test_district_shared_edge_and_split_name(spark):
     # Made-up districts: two neighbours sharing the edge x = -119, and one name split over two features.
     a = "[[[-120.0,34.0],[-119.0,34.0],[-119.0,35.0],[-120.0,35.0],[-120.0,34.0]]]"

@@ -8,6 +8,11 @@ from lotline.operators import cleaning, explore
 from lotline.sources.csv_exports import write_table
 
 
+def explored(report, df, **options):
+    values = explore.field_values(df, ["ListPrice"])
+    return report(values, explore.field_statistics(values), "listing", **options)
+
+
 @pytest.fixture(scope="module")
 def prices(spark):
     """0 to 100, each once, as text; one value does not parse and one is missing."""
@@ -15,19 +20,19 @@ def prices(spark):
 
 
 def test_histogram_of_values_between_the_outer_percents(prices):
-    bins = explore.trimmed_histogram(prices, "listing", ["ListPrice"], bins=7).orderBy("bin").collect()
+    bins = explored(explore.trimmed_histogram, prices, bins=7).orderBy("bin").collect()
     assert [(r.bin_low, r.bin_high, r["count"]) for r in bins] == [
         (1.0 + 14 * i, 15.0 + 14 * i, 14 if i < 6 else 15) for i in range(7)]  # 1 to 99; the last bin holds its upper end
 
 
 def test_histogram_of_one_value_has_it_in_the_first_bin(spark):
-    bins = explore.trimmed_histogram(spark.createDataFrame([("5",), ("5",)], "ListPrice string"), "listing", ["ListPrice"], bins=3)
+    bins = explored(explore.trimmed_histogram, spark.createDataFrame([("5",), ("5",)], "ListPrice string"), bins=3)
     assert [r["count"] for r in bins.orderBy("bin").collect()] == [2, 0, 0]
 
 
 def test_box_statistics(spark):
     values = [*range(10, 30), 45, 90]  # trimming takes 10 and 90, 45 lies beyond the upper whisker
-    row = explore.boxplot_stats(spark.createDataFrame([(str(v),) for v in values], "ListPrice string"), "listing", ["ListPrice"]).first()
+    row = explored(explore.boxplot_stats, spark.createDataFrame([(str(v),) for v in values], "ListPrice string")).first()
     assert (row.q1, row.median, row.q3) == (15.75, 20.5, 25.25)
     assert (row.low_whisker, row.high_whisker, row.fliers) == (11.0, 29.0, 1)
     assert (row.untrimmed_median, row.untrimmed_min, row.untrimmed_max) == (20.5, 10.0, 90.0)
