@@ -18,13 +18,16 @@ the pipeline reads (`source_file`, `line_no`, then every field as text):
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline.operators.ingest import MONTHLY_FILE_PATTERN
+
 # Text read as missing, as pandas' CSV reader does by default.
 MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
@@ -54,31 +57,34 @@ def _split_csv_line(line: str):
 def file_headers(spark: SparkSession, paths: Sequence[str] | str) -> list[tuple[str, str]]:
     """(file path, header line) per file, ordered by file name.
 
-    Reads only the first block of each file; the result has one row per file.
+    Files are listed, not read; then each is read as far as its first line, several at a time.
     """
-    lines = (spark.read.text(paths)
-             .select("value", F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_name").alias("name"),
-                     F.col("_metadata.file_block_start").alias("start"))
-             .where(F.col("start") == 0)
-             .withColumn("_id", F.monotonically_increasing_id()))
-    first = lines.groupBy("path", "name").agg(F.min_by("value", "_id").alias("header"))
-    return [(r["path"], r["header"]) for r in first.orderBy("name").collect()]
+    def first_line(path: str) -> str:
+        row = spark.read.text(path).where("_metadata.file_block_start = 0").head()
+        return row["value"] if row else ""
+
+    files = sorted(spark.read.text(paths).inputFiles(), key=lambda path: path.rsplit("/", 1)[-1])
+    with ThreadPoolExecutor(max_workers=16, thread_name_prefix="header") as pool:
+        return [(path, line) for path, line in zip(files, pool.map(first_line, files), strict=True) if line]
 
 
-def missing_to_null(c: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    return F.when(~F.col(c).isin(*tokens), F.col(c))
+def missing_to_null(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    return F.when(~c.isin(*tokens), c)
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str] | str,
+def read_export_files(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str] | None = None,
                       tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Rows of monthly export CSV files: `source_file`, `line_no`, then the union of the headers' columns."""
+    """Rows of monthly export CSV files: `source_file`, `line_no`, then the wanted `columns`.
+
+    By default these are all columns of all headers. Others are not parsed. A column that a file lacks is null there.
+    """
     groups: dict[tuple[str, ...], list[str]] = {}
-    order: list[str] = []
+    order = list(columns or [])
     for path, header in file_headers(spark, paths):
         names = tuple(header_names(header))
         groups.setdefault(names, []).append(path)
-        order += [n for n in names if n not in order]
+        if columns is None:
+            order += [n for n in names if n not in order]
     if not groups:
         raise ValueError("no export files found")
     parts = []
@@ -86,22 +92,21 @@ def read_export_files(spark: SparkSession, paths: Sequence[str] | str,
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
               .option("mode", "PERMISSIVE").csv(files))
-        df = df.select(F.col("_metadata.file_name").alias("source_file"),
-                       F.monotonically_increasing_id().alias("_id"),
-                       *[missing_to_null(n, tokens).alias(n) for n in names])
-        parts.append(df)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
+        parts.append(df.select(
+            F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_id"),
+            *[(missing_to_null(F.col(f"`{n}`"), tokens) if n in names else F.lit(None).cast("string")).alias(n) for n in order]))
+    rows = reduce(DataFrame.unionByName, parts)
     # Each file is read whole by one task, so a window per file is bounded by one file.
     line = F.row_number().over(Window.partitionBy("source_file").orderBy("_id")).cast("long")
-    return rows.select("source_file", line.alias("line_no"), *[F.col(n) for n in order])
+    return rows.select("source_file", line.alias("line_no"), *[F.col(f"`{n}`") for n in order])
 
 
-def export_kind(file_name: str) -> str | None:
-    """`listing` or `sold` from a monthly export file name, else None."""
-    m = re.match(r"^([a-z]+)_export_[0-9]{6}(_filled)?\.csv$", file_name)
-    return m.group(1) if m else None
+def monthly_rows(rows: DataFrame) -> DataFrame:
+    """Rows of `read_export_files` with the kind and month in their file's name; other files' rows are left out."""
+    name = F.col("source_file")
+    return rows.where(name.rlike(MONTHLY_FILE_PATTERN)).select(
+        F.regexp_extract(name, MONTHLY_FILE_PATTERN, 1).alias("kind"), F.regexp_extract(name, MONTHLY_FILE_PATTERN, 2).alias("month"),
+        name.alias("file_name"), F.col("line_no").alias("row_no"), *[F.col(f"`{n}`") for n in rows.columns[2:]])
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -40,6 +40,16 @@ def test_round_trip_with_drifting_headers(spark, small_dir, tmp_path):
     assert got_df.columns == ["source_file", "line_no", *first_seen]
     got = {(r["source_file"], r["line_no"]): tuple(r[c] for c in fields) for r in got_df.collect()}
     assert got == expected
+    some = read_export_files(spark, str(folder), ["AssociationFee", "City", "NoSuchColumn"])
+    assert some.columns == ["source_file", "line_no", "AssociationFee", "City", "NoSuchColumn"]
+    at = {c: fields.index(c) for c in ("AssociationFee", "City")}
+    assert {(r.source_file, r.line_no): (r.AssociationFee, r.City, r.NoSuchColumn) for r in some.collect()} == {
+        k: (v[at["AssociationFee"]], v[at["City"]], None) for k, v in expected.items()}
+
+
+def test_a_repeated_column_is_read_apart(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b,a\n1,"x\n""y""",2\n')
+    assert [tuple(r) for r in read_export_files(spark, str(tmp_path)).collect()] == [("x.csv", 1, "1", 'x\n"y"', "2")]
 
 
 def test_report_sink_writes_one_sorted_file(spark, tmp_path):
