@@ -7,18 +7,21 @@ query's published columns. Stage tables come from the session's
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date, parse_double
-from lotline.operators import (cleaning, comparables, dashboard, explore, features, history, ingest, market, outliers,
-                               profile, quantiles, rates, reports, serving)
+from lotline.operators import (cleaning, comparables, dashboard, explore, features, file_profiles, history, ingest, market,
+                               outliers, profile, quantiles, rates, reports, serving)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
 from lotline.rules import KINDS, OUTLIER_RULES
 from lotline.session import new_work_dir
 from lotline.sources import geo, pages
 from lotline.sources.landed import read_export_rows, read_table
+from lotline.streaming import versions
 
 
 def _p(spark: SparkSession, data_dir: str) -> ExportPipeline:
@@ -67,6 +70,14 @@ def combine_monthly_exports(spark, data_dir):
 
 
 # ---------------------------------------------------------------- profile
+def monthly_file_profiles(spark, data_dir):
+    """Every column of every chosen monthly file, with what changed since the file before."""
+    p = _p(spark, data_dir)
+    manifest = read_table(spark, data_dir, "landed_files")
+    return each_kind(lambda k: file_profiles.profile_changes(file_profiles.update_profiles(
+        p.raw(k), manifest, p.selection(), k, f"{p.work_dir}/file_profiles/{k}")))
+
+
 def dataset_summary(spark, data_dir):
     p = _p(spark, data_dir)
 
@@ -669,18 +680,19 @@ def full_refresh(spark, data_dir):
 
 
 def latest_version_upsert(spark, data_dir):
-    """Latest versions built by merging one file month at a time (newest first, one month twice)."""
-    from lotline.plans.upsert import LatestVersions, state_columns
+    """Latest versions kept up to date: later months land first, then the earlier ones with the last month once more."""
     p = _p(spark, data_dir)
 
     def one(k):
-        arrived = p.store(f"eligible_by_month/{k}", p.eligible(k).select("file_month", *state_columns(k)), ["file_month"])
-        # One row per file month: a small list.
-        months = sorted((r[0] for r in arrived.select("file_month").distinct().collect()), reverse=True)
-        table = LatestVersions(spark, new_work_dir(spark, f"latest-{k}"), k)
-        for month in months + months[:1]:
-            table.merge(arrived.where(F.col("file_month") == month))
-        return table.read(arrived).select("kind", "src_pos", "ListingKey")
+        rows = p.store(f"eligible/{k}", p.eligible(k).select("file_month", *versions.version_columns(k)))
+        landing, table = new_work_dir(spark, f"landing-{k}"), new_work_dir(spark, f"latest-{k}")
+        months = sorted(r[0] for r in rows.select("file_month").distinct().collect())  # a row a month
+        middle, last = months[len(months) // 2:][:1], months[-1:]
+        later = F.col("file_month").isin(middle) | (F.col("file_month") > F.lit(middle[0] if middle else ""))
+        for delivery in (rows.where(later), rows.where(~later | F.col("file_month").isin(last))):
+            delivery.drop("file_month").write.parquet(f"{landing}/{uuid.uuid4().hex}")
+            versions.merge_landed_versions(spark, landing, table, k, rows.drop("file_month").schema)
+        return versions.latest_versions(spark, table)
     return each_kind(one)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from lotline.operators import serving
 from lotline.plans import queries
-from lotline.plans.upsert import LatestVersions
 from lotline.sources.landed import table_path
 from lotline.sources.pages import extract_landed_pages
 from lotline.streaming.counts import latest_snapshot, monthly_counts, run_count_stream
 from lotline.streaming.pages import run_page_streams
+from lotline.streaming.versions import latest_versions, merge_landed_versions
 
 
 def bag(df, cols):
@@ -27,24 +27,16 @@ def test_upsert_by_month_equals_batch(spark, small_dir):
         bag(queries.latest_version(spark, small_dir), cols)
 
 
-def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    # Made-up versions of a few keys.
+def test_latest_versions_after_a_restart_and_repeats(spark, tmp_path):
+    # Made-up versions of a few keys, in files that land in any order and twice.
     schema = "kind string, src_pos long, ListingKey string, ContractStatusChangeDate date, CloseDate date"
-
-    def rows(*found):
-        return spark.createDataFrame([("sold", n, key, None, dt.date(2024, month, 1)) for n, key, month in found], schema)
-
-    table = LatestVersions(spark, str(tmp_path), "sold")
-    first = rows(*[(n, f"K{n}", 1) for n in range(60)], (60, None, 1), (61, " ", 1))
-    assert len(table.merge(first)) == 16
-    before = dict(table.files)
-    later = rows((99, " K7", 2), (98, "K7", 1))
-    assert len(table.merge(later)) == 1
-    assert sum(table.files[b] != before[b] for b in before) == 1
-    again = LatestVersions(spark, str(tmp_path), "sold")  # finds the table where it was left
-    again.merge(later)
-    assert table.merge(rows()) == []
-    assert bag(again.read(first), ["src_pos"]) == sorted([(n,) for n in range(62) if n != 7] + [(99,)])
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    rows = [(f" K{n % 20}", 1 + n % 7) for n in range(60)] + [(None, 1), (" ", 1), ("K3", 9), ("K3 ", 9)]
+    rows = spark.createDataFrame([("sold", n, key, None, dt.date(2024, month, 1)) for n, (key, month) in enumerate(rows)], schema)
+    for n, some in enumerate(("month(CloseDate) > 4", "month(CloseDate) <= 4", "month(CloseDate) = 9")):
+        rows.where(some).write.parquet(f"{landing}/{n}")
+        merge_landed_versions(spark, landing, table, "sold", rows.schema)
+    assert bag(latest_versions(spark, table), ["src_pos"]) == bag(serving.latest_version(rows, "sold"), ["src_pos"])
 
 
 def test_page_delivered_again_in_a_new_file_adds_nothing(spark, small_dir, tmp_path):
