@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +64,8 @@ def serving_projection(latest: DataFrame, kind: str) -> DataFrame:
         yyyymm(event).alias("AnalysisYrMo"), *[served(*column) for column in SERVED_COLUMNS[kind]])
 
 
-def activity_rows(served: DataFrame, kind: str) -> DataFrame:
-    """Served rows of one kind in the activity layout; fields the side lacks are null."""
+def activity_rows(served: DataFrame, kind: str, also: Sequence[str] = ()) -> DataFrame:
+    """Served rows of one kind in the activity layout; fields the side lacks are null. `also` names more columns to keep."""
     sold = kind == "sold"
     atype = ACTIVITY_TYPES[kind]
     special = {
@@ -83,7 +85,7 @@ def activity_rows(served: DataFrame, kind: str) -> DataFrame:
         else:
             expr = F.lit(None)
         cols.append(expr.cast(dtype).alias(name))
-    return served.select(*cols)
+    return served.select(*cols, *also)
 
 
 def market_activity(served_sold: DataFrame, served_listing: DataFrame) -> DataFrame:

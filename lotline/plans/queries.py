@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date, parse_double
 from lotline.operators import (cleaning, comparables, dashboard, explore, features, file_profiles, history, ingest, market,
-                               outliers, profile, quantiles, rates, reports, serving)
+                               outliers, profile, quantiles, rates, reports, serving, slices)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
 from lotline.rules import KINDS, OUTLIER_RULES
@@ -629,6 +629,13 @@ def dashboard_slices(spark, data_dir):
     return market.dashboard_slices(_p(spark, data_dir).activity())
 
 
+def office_market_benchmark(spark, data_dir, selections=None):
+    """Each office against its market; `selections` can name other counties, cities and subtypes for each office."""
+    p = _p(spark, data_dir)
+    activity = each_kind(lambda k: serving.activity_rows(p.served(k), k, also=["ListOfficeName"]))
+    return slices.office_market_benchmark(activity, selections)
+
+
 def monthly_inventory(spark, data_dir):
     p = _p(spark, data_dir)
     return market.monthly_inventory(p.latest("listing"), p.latest("sold"))
