@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from lotline.llm.common import as_bytes, slices, stored
 
-SEED_WORDS = 4
+#: A copy with up to a fourth of its words changed still has this many in a row, wherever the changes are.
+SEED_WORDS = 3
+#: Shorter items cannot be told from chance.
+LEAST_WORDS = 4
 #: Words on either side of a seed that belong to its passage. Alignments need no more: see `FULL_WORDS`.
 REACH = 120
 #: An item longer than this counts as copied if as much of it is.
@@ -55,7 +58,8 @@ def seed_codes(codes: np.ndarray) -> np.ndarray:
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        seeds = [seed_codes(word_codes(plain_words(text))) for text in as_bytes(batch.column("text"))]
+        items = [plain_words(text) for text in as_bytes(batch.column("text"))]
+        seeds = [seed_codes(word_codes(words if len(words) >= LEAST_WORDS else [])) for words in items]
         lengths = [len(x) for x in seeds]
         places = np.concatenate([np.arange(n) for n in lengths] or [np.empty(0, np.int64)])
         ids = np.repeat(batch.column("item_id").to_numpy(zero_copy_only=False), lengths)
@@ -198,8 +202,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, comm
 
     The score is 1 for a whole item copied word for word (or `FULL_WORDS` of a longer one, up to more than 1) and falls
     with every word changed, left out or put in; pairs from `least_score` up are returned, with the place of the copy's
-    last word. Items of under `SEED_WORDS` words cannot be told from chance and match nothing, like null and empty
-    texts; rows without a doc_id are not searched. Of rows that share a doc_id, the best passage counts. `common_share` of
+    last word. Copies with at least `SEED_WORDS` unchanged words in a row are found: those of items up to `FULL_WORDS` words all have
+    them. Items of under `LEAST_WORDS` words match nothing, like null and empty texts; rows without a doc_id are not searched. Of rows that share a doc_id, the best passage counts. `common_share` of
     the documents and `many_items` only say from when on a shared seed takes the longer way to the same pairs.
     """
     spark = docs.sparkSession

@@ -177,6 +177,5 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     folder = new_work_dir(docs.sparkSession, "lines")
     shards = index_shared_lines(docs, folder, min_chars, min_docs)
     row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
-    kind = docs.select(row).schema["row"].dataType.simpleString()
-    return docs.select(row).mapInArrow(_drop(folder, shards, min_chars),
-                                       f"row {kind}, kept_text string, n_lines long, n_dropped long")
+    schema = docs.select(row).schema.add("kept_text", "string").add("n_lines", "long").add("n_dropped", "long")
+    return docs.select(row).mapInArrow(_drop(folder, shards, min_chars), schema)

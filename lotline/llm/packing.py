@@ -21,6 +21,11 @@ from lotline.llm.encoding import text_encoder
 ENCODED_SCHEMA = "doc_id long, partition int, before long, n_tokens long, ids binary"
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
+PLACE = ("doc_id", "start", "length", "offset")
+SEQUENCE_SCHEMA = "sequence_id long, ids binary, documents array<struct<doc_id: long, start: long, length: long, offset: long>>"
+SEQUENCE_ARROW = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()),
+                            ("documents", pa.list_(pa.struct([(k, pa.int64()) for k in PLACE])))])
+
 
 def _cut_binary(ids: np.ndarray, begins: np.ndarray) -> pa.Array:
     offsets = pa.array((begins * ids.dtype.itemsize).astype(np.int32))
@@ -80,13 +85,41 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_length
     return whole.mapInArrow(_cut(sequence_length, text_encoder(tokenizer, end_id).dtype.itemsize), PIECE_SCHEMA)
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ids, and the documents in it with where their pieces begin."""
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    rows = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))  # no more than a window
-    return rows.select(
+def _side_by_side(sequence_length: int, full: bool) -> Callable:
+    """Joins the pieces of sequences that lie next to each other in a task, or returns those of all other sequences."""
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = SEQUENCE_ARROW if full else None
+        open_: list[dict] = []
+
+        def close() -> list[dict]:
+            if (sum(p["length"] for p in open_) == sequence_length) != full:
+                return []
+            return [{"sequence_id": open_[0]["sequence_id"], "ids": b"".join(p["ids"] for p in open_),
+                     "documents": [{k: p[k] for k in PLACE} for p in open_]}] if full else open_
+
+        for batch in slices(batches):
+            schema, rows = schema or batch.schema, []
+            for piece in batch.to_pylist():
+                if open_ and piece["sequence_id"] != open_[0]["sequence_id"]:
+                    rows += close()
+                    open_ = []
+                open_.append(piece)
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        if open_:
+            yield pa.RecordBatch.from_pylist(close(), schema=schema)
+    return joined
+
+
+def join_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
+    """One row per sequence: its ids, and the documents in it with where their pieces begin.
+
+    Most sequences lie within one task and are joined there. Only the pieces of those that cross into another are shuffled.
+    """
+    full = pieces.mapInArrow(_side_by_side(sequence_length, True), SEQUENCE_SCHEMA)
+    piece = F.struct("offset", *PLACE[:3], "ids")
+    rest = (pieces.mapInArrow(_side_by_side(sequence_length, False), pieces.schema)
+            .groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces")))  # no more than a window
+    return full.union(rest.select(
         "sequence_id",
         F.aggregate("pieces", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),
-        F.transform("pieces", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start"),
-                                                 p["length"].alias("length"), p["offset"].alias("offset")))
-        .alias("documents"))
+        F.transform("pieces", lambda p: F.struct(*[p[k].alias(k) for k in PLACE])).alias("documents")))

@@ -77,9 +77,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def measure_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
     """`row` (the columns of `docs` named in `keep`) and the `COUNTS` of each whole text; a null text has none."""
     row = F.struct(*[docs[f"`{name}`"] for name in keep]).alias("row")
-    kind = docs.select(row).schema["row"].dataType.simpleString()
-    return docs.select(row, F.col("text").alias("measured_text")).mapInArrow(
-        _measure, f"row {kind}, " + ", ".join(f"{name} long" for name in COUNTS))
+    schema = docs.select(row).schema
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return docs.select(row, F.col("text").alias("measured_text")).mapInArrow(_measure, schema)
 
 
 def base_failed() -> Column:
