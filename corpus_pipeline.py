@@ -8,7 +8,8 @@ the columns of `documents`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.common import stored
@@ -19,6 +20,11 @@ from lotline.llm.quality_rules import judge_quality
 from lotline.llm.queries import PACK_END_ID, table, tokenizer_path
 from lotline.llm.simhash import near_duplicates
 
+#: Rows in a file take so many bits of a document's number.
+ROW_BITS = 40
+#: So many numbers take some 50 MB in memory.
+FEW_REMOVED = 3_000_000
+
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of `row`, with the text and its length as they are now."""
@@ -27,12 +33,20 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """`row_id, row`: every document with a number of its own, stored so that it stays the same.
+    """`row_id, row`: every document with a number of its own, the same each time it is read.
 
-    Ids can be missing or repeated; a stage that removes documents by number removes just those it judged.
+    Ids can be missing or repeated; a stage that removes documents by number removes just those it judged. Rows of Parquet
+    files are numbered by file and place, so no copy of them is needed. Other rows are stored first.
     """
     row = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
-    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), row), "numbered")
+    try:
+        placed = docs.select("_metadata.file_path", "_metadata.row_index", row)
+    except AnalysisException:
+        return _numbered(stored(docs, "numbered"))
+    files = stored(placed.select("file_path").distinct().withColumn(
+        "file", F.row_number().over(Window.orderBy("file_path")).cast("long")), "files")  # a row a file
+    return placed.join(F.broadcast(files), "file_path").select(
+        (F.shiftleft("file", ROW_BITS) + F.col("row_index")).alias("row_id"), "row")
 
 
 def _texts(numbered: DataFrame) -> DataFrame:
@@ -41,11 +55,16 @@ def _texts(numbered: DataFrame) -> DataFrame:
 
 
 def _without(numbered: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents but for those removed. Up to `FEW_REMOVED` numbers are sent to the texts; more are joined by a shuffle."""
+    removed = stored(removed, "removed")
+    if removed.count() <= FEW_REMOVED:
+        removed = F.broadcast(removed)
     return numbered.join(removed, "row_id", "left_anti").select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return judge_quality(docs, keep=docs.columns).where("kept").select("row.*").select(docs.columns)
+    """Documents that pass the quality rules. Null and empty texts go; repeated rows are judged alike."""
+    return judge_quality(docs, keep=docs.columns).where("kept").select("row.*").select([f"`{name}`" for name in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,12 +83,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a benchmark passage. Each row is judged by its own text; null and empty texts stay."""
     numbered = _numbered(docs)
     leaks = find_leaks(_texts(numbered), table(spark, data_dir, "benchmark"))
     return _without(numbered, leaks.select(F.col("doc_id").alias("row_id")).distinct())
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Full sequences of token ids over all documents, with where each lies. A null or empty text is its end id alone."""
     return join_pieces(pack_documents(docs, tokenizer_path(), PACK_END_ID))
 
 
@@ -83,6 +104,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over `documents`, each one's result stored for the next. An empty table gives no sequences."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
