@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 #: Marks that may follow a word.
 _MARKS = ".,;:!?*%$&#|)"
+#: Longer words are encoded anew each time: in scripts without spaces, a "word" can be a whole text.
+LONGEST_KEPT = 40
 _PROBE = "Word,  other\nÉTÉ word. It's 12 <b>x</b>\n\nWord*** können!! a | b\t c"
 
 
@@ -59,7 +61,8 @@ class _Words(dict):
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = array(self.type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 

@@ -44,9 +44,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocks: int = 1 << 16) -> Dat
     listed = (rules.where("rule is not null").groupBy("rule").agg(F.min("verdict").alias("verdict"))
               .withColumn("path_chars", F.length("rule") - F.length(F.substring_index("rule", "/", 1))))
     lengths = sorted(row[0] for row in listed.select("path_chars").distinct().collect())  # no more than a URL is long
+    most = listed.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0] or 1
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    # No host with more labels than any listed one can be listed.
+    hosts = F.transform(F.sequence(F.greatest(F.size(labels) - F.lit(most - 1), F.lit(1)), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.lit(n) for n in lengths] or [F.lit(None).cast("int")]),
                       lambda n: n <= F.length("path"))

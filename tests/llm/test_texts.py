@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -249,3 +250,13 @@ def test_one_document_stays_of_each_group(spark):
     left = keep_one_of_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, a), (None, b), (2, c), (3, d)])
+
+
+def test_odd_texts_take_no_more_memory_or_time(spark, tokenizer):
+    """Made-up texts without spaces are not remembered, and a host of many labels is judged by its last ones."""
+    encoder = TextEncoder(tokenizer, 1)
+    encoder.encode(pa.array(["字" * 500 + str(i) for i in range(20)] + ["word"]))
+    assert "word" in encoder.words and max(map(len, encoder.words)) <= 40
+    pages = spark.createDataFrame([(1, "http://" + "a." * 30_000 + "example.org/es/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("org/", "allow"), ("example.org/es/", "block")], "rule string, verdict string")
+    assert judge_urls(pages, rules).first().verdict == "block"
