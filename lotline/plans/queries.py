@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.parse import parse_date, parse_double
-from lotline.operators import (cleaning, comparables, dashboard, explore, features, file_profiles, history, ingest, market,
+from lotline.operators import (cleaning, comparables, dashboard, explore, features, file_profiles, filters, history, ingest, market,
                                outliers, profile, quantiles, rates, reports, serving, slices)
 from lotline.operators.checks import absent_columns_frame
 from lotline.plans.pipeline import ExportPipeline, each_kind, pipeline_for
@@ -489,14 +489,14 @@ def approx_segment_medians(spark, data_dir, rank_error: float = 0.01):
     return counts.join(med, ["dimension", "label"], "left")
 
 
-def approx_distinct_listings(spark, data_dir, rel_error: float = 0.05):
+def approx_distinct_listings(spark, data_dir, standard_error: float = 0.01):
     p = _p(spark, data_dir)
 
     def one(k):
         df = p.chosen(k)
         key = F.nullif(F.regexp_replace("ListingKey", r"(?U)^\s+|\s+$", ""), F.lit(""))
         return df.groupBy(F.lit(k).alias("kind"), "month").agg(
-            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rel_error / 2).alias("keys"))
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, standard_error).alias("keys"))
     return each_kind(one)
 
 
@@ -533,6 +533,23 @@ def serving_audit(spark, data_dir):
     return each_kind(p.serving_audit)
 
 
+def filter_field_gaps(spark, data_dir):
+    p = _p(spark, data_dir)
+    return each_kind(lambda k: filters.filter_field_gaps(p.served(k), k))
+
+
+def fill_filter_fields(spark, data_dir):
+    """What other versions of a listing say where a filter field is missing; the served rows are written with it."""
+    p = _p(spark, data_dir)
+    votes = p.store("filter_field_votes", filters.field_votes(each_kind(p.cleaned)))
+
+    def one(k):
+        fills = p.store(f"filter_field_fills/{k}", filters.field_fills(p.served(k), votes))
+        p.store(f"served_filled/{k}", filters.filled_rows(p.served(k), fills))
+        return fills
+    return each_kind(one)
+
+
 def typed_extract(spark, data_dir):
     return serving.typed_extract(_p(spark, data_dir).activity())
 

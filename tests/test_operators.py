@@ -198,3 +198,25 @@ def test_kpi_text(spark):
     df = spark.createDataFrame([(851234.0, 0.97349), (None, None)], "p double, r double")
     got = [(r[0], r[1]) for r in df.select(money_thousands("p"), percent_one_decimal("r")).collect()]
     assert got == [("$851K", "97.3%"), ("No data", "No data")]
+
+
+def test_reconciliations_notice_what_is_wrong(spark):
+    rows = spark.createDataFrame([("sold", 1, "A", False), ("sold", 2, "B", True), ("sold", 3, None, False)],
+                                 "kind string, src_pos long, ListingKey string, AnalysisExcludeFlag boolean")
+    clean = rows.where("not AnalysisExcludeFlag")
+
+    def check(flagged, written):
+        report = outliers.outlier_reconcile(rows, flagged, written, "sold")
+        return {name for name, ok in report.first().asDict().items() if ok is False}
+    assert check(rows, clean) == set()
+    swapped = rows.withColumn("ListingKey", F.when(F.col("src_pos") == 1, "B").otherwise(F.col("ListingKey")))
+    assert check(swapped, clean) == {"keys_in_order", "passed"}
+    assert check(rows, rows) == {"clean_unmarked", "clean_plus_excluded", "passed"}
+    assert check(rows.where("src_pos < 3"), clean) == {"flagged_equals_source", "keys_in_order", "passed"}
+    with pytest.raises(outliers.ReconcileFailed):
+        outliers.gate_reconcile(outliers.outlier_reconcile(rows, rows, rows, "sold"))
+    activity = spark.createDataFrame([("k1", dt.date(2024, 1, 1), 1, 0), ("k2", None, 0, 1)],
+                                     "ActivityKey string, AnalysisMonth date, NewListings long, ClosedSales long")
+    assert serving.extract_reconcile(activity, activity).first().matches
+    for other in (activity.limit(1), activity.withColumn("ClosedSales", F.lit(1)), activity.fillna("k3").withColumn("ActivityKey", F.lit("k"))):
+        assert not serving.extract_reconcile(activity, other).first().matches
