@@ -133,17 +133,20 @@ def _by_meeting(sets: DataFrame, needed: int) -> DataFrame:
     typical one there, which meets most: a text rather than its edited copies. That text may not be among them, so crowds
     are also dealt into small blocks, whose members are compared with each other.
     """
-    met = stored(sets.select("set_id", F.posexplode("least").alias("way", "shingle")), "met")
+    met = stored(sets.select("set_id", "n", F.posexplode("least").alias("way", "shingle")), "met")
     crowds = met.groupBy("way", "shingle").agg(F.count("*").alias("members")).where("members > 1")
     placed = stored(met.join(crowds, ["way", "shingle"]), "placed")
     typical = placed.groupBy("set_id").agg(F.sum("members").alias("typical"))
     placed = placed.join(typical, "set_id")
-    centres = placed.groupBy("way", "shingle").agg(F.max(F.struct("typical", "set_id"))["set_id"].alias("centre"))
-    pairs = (placed.join(centres, ["way", "shingle"]).where("set_id != centre")
+    centres = placed.groupBy("way", "shingle").agg(F.max(F.struct("typical", "set_id", "n")).alias("best")).select(
+        "way", "shingle", F.col("best.set_id").alias("centre"), F.col("best.n").alias("centre_n"))
+    # Sets of too unlike sizes cannot overlap enough, so their shingles need no look.
+    alike = "100 * least({0}, {1}) >= " + str(needed) + " * greatest({0}, {1})"
+    pairs = (placed.join(centres, ["way", "shingle"]).where("set_id != centre").where(alike.format("n", "centre_n"))
              .select(F.least("set_id", "centre").alias("low"), F.greatest("set_id", "centre").alias("high")).distinct())
     block = F.expr(f"pmod(xxhash64(set_id, way), ceil(members / {BLOCK}))")
-    dealt = placed.where(F.col("members") > BLOCK).select("set_id", F.struct("way", "shingle", block.alias("part")).alias("block"))
-    among = (dealt.alias("a").join(dealt.alias("b"), F.expr("a.block = b.block and a.set_id < b.set_id"))
+    dealt = placed.where(F.col("members") > BLOCK).select("set_id", "n", F.struct("way", "shingle", block.alias("part")).alias("block"))
+    among = (dealt.alias("a").join(dealt.alias("b"), F.expr("a.block = b.block and a.set_id < b.set_id and " + alike.format("a.n", "b.n")))
              .select(F.col("a.set_id").alias("low"), F.col("b.set_id").alias("high")))
     return _similar(pairs.union(among).distinct(), sets, needed)
 
