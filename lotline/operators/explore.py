@@ -95,29 +95,25 @@ def boxplot_stats(values: DataFrame, stats: DataFrame, kind: str, k: float = 1.5
         F.col("median").alias("untrimmed_median"), F.col("min").alias("untrimmed_min"), F.col("max").alias("untrimmed_max"))
 
 
-def capped_sample(df: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS, cap: int = 100_000,
-                  seed: int = 42) -> DataFrame:
+def capped_sample(df: DataFrame, values: DataFrame, stats: DataFrame, kind: str, fields: Sequence[str] = SUMMARY_FIELDS,
+                  cap: int = 100_000, seed: int = 42) -> DataFrame:
     """At most `cap` trimmed values per field, the same on every run for a seed.
 
-    Rows are ranked by a seeded hash of their position and value; a field
-    keeps the rows whose hash is at most its `cap`-th smallest hash, found
-    with the exact order-statistic operator. One filter pass, no sort of a
-    whole field in one task.
+    `values` and `stats` are `field_values` and `field_statistics` of the rows. The rows with the smallest seeded hashes
+    of position and value are kept. As hashes are spread evenly, the number of values tells how far to look: tasks pass on
+    only `cap` rows and ten standard deviations more, and these few are ranked.
     """
-    pos = F.col("src_pos") if "src_pos" in df.columns else F.xxhash64(*[F.col(c) for c in df.columns])
-    present = [f for f in fields if f in df.columns]
+    pos = F.col("src_pos") if "src_pos" in df.columns else F.xxhash64(*df.columns)
+    share = (cap + 10 * (cap ** 0.5 + 1)) / F.col("_n")
+    limits = (trimmed_values(values, stats).groupBy("field").agg(F.sum("rows").alias("_n"))
+              .join(stats.select("field", "low", "high"), "field").withColumn("_share", share))
     long = df.select(pos.alias("_pos"), F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), parse_double(F.col(f)).alias("value")) for f in present])))
-    long = long.where(F.col("value").isNotNull())
-    q = exact_quantiles(long, ["field"], "value", {"p01": 0.01, "p99": 0.99})
-    j = long.join(F.broadcast(q), "field").withColumn(
-        "_in", (F.col("value") >= F.col("p01")) & (F.col("value") <= F.col("p99")))
-    cnt = j.groupBy("field").agg(F.count_if(F.col("_in")).alias("_n_in"))
-    t = j.join(F.broadcast(cnt), "field").where(F.col("_in") | (F.col("_n_in") == 0))
-    t = t.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_pos"), F.col("value")).cast("double"))
-    cut = exact_quantiles(t, ["field"], "_h", {}, ranks={"_cut": lambda n: F.lit(cap - 1)}, count_name="_n")
-    kept = t.join(F.broadcast(cut), "field").where((F.col("_n") <= cap) | (F.col("_h") <= F.col("_cut")))
-    return kept.select(F.lit(kind).alias("kind"), "field", "value")
+        F.struct(F.lit(f).alias("field"), parse_double(F.col(f)).alias("value")) for f in fields if f in df.columns])))
+    near = (long.join(F.broadcast(limits), "field").where("value between low and high")  # one row a field
+            .withColumn("_h", F.xxhash64(F.lit(seed), "_pos", "value"))
+            .where(F.col("_h") / F.lit(2.0 ** 64) + 0.5 <= F.col("_share")))
+    first = F.row_number().over(Window.partitionBy("field").orderBy("_h", "_pos"))
+    return near.withColumn("_rank", first).where(F.col("_rank") <= cap).select(F.lit(kind).alias("kind"), "field", "value")
 
 
 def residential_share(df: DataFrame, kind: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.functions.dates import day_gap, year_month
 from lotline.functions.numbers import safe_ratio
 from lotline.functions.text import strip
-from lotline.operators.quantiles import exact_medians_long
+from lotline.operators.quantiles import segment_medians
 from lotline.operators.spatial import near_features
 from lotline.rules import (DISTRICT_LAYERS, OFFICE_ROLES, SEGMENT_DIMENSIONS, SEGMENT_MEASURES,
                            UNDEFINED_AREA_SUBSTRING, UNDEFINED_LABELS)
@@ -70,25 +70,14 @@ def district_assign(df: DataFrame, edges: DataFrame, layers: Sequence[str] = DIS
 
 
 def segment_report(df: DataFrame, groups: Sequence[tuple[str, Column]], group_name: str,
-                   measures: Sequence[tuple[str, str]] = SEGMENT_MEASURES, skip_null: bool = False) -> DataFrame:
-    """Sales count and exact medians per (group, label), several groupings in one scan.
+                   measures: Sequence[tuple[str, str]] = SEGMENT_MEASURES) -> DataFrame:
+    """Sales count and exact medians per (group, label) for several groupings at once.
 
-    `groups` are (group value, label expression) pairs; rows are unpivoted to
-    one row per grouping, then counted and passed once through the exact
-    median operator.
+    `groups` are (group value, label expression) pairs. Rows without a label count in no segment of that grouping.
     """
-    measure_cols = [src for _, src in measures]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(g).alias("g"), label.alias("label")) for g, label in groups])).alias("_s"),
-        *measure_cols).select(F.col("_s.g").alias(group_name), F.col("_s.label").alias("label"), *measure_cols)
-    if skip_null:
-        long = long.where(F.col("label").isNotNull())
-    counts = long.groupBy(group_name, "label").agg(F.count(F.lit(1)).alias("ClosedSales"))
-    med = exact_medians_long(long, [group_name, "label"], dict(measures))
-    wide = med.groupBy(group_name, "label").agg(*[
-        F.max(F.when(F.col("_measure") == out, F.col("median"))).alias(out) for out, _ in measures])
-    return counts.join(wide, [group_name, "label"], "left").select(
-        group_name, "label", "ClosedSales", *[out for out, _ in measures])
+    segments = F.array(*[F.struct(F.lit(g).alias(group_name), label.alias("label")) for g, label in groups])
+    return segment_medians(df, F.filter(segments, lambda s: s["label"].isNotNull()), [group_name, "label"],
+                           dict(measures), "ClosedSales")
 
 
 SEGMENT_REPORT_GROUPS = {"segment_summary": "dimension", "office_summary": "OfficeRole",
@@ -98,7 +87,7 @@ SEGMENT_REPORT_GROUPS = {"segment_summary": "dimension", "office_summary": "Offi
 def segment_reports_long(sold: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS, roles=OFFICE_ROLES,
                          layers: Sequence[str] = DISTRICT_LAYERS,
                          measures: Sequence[tuple[str, str]] = SEGMENT_MEASURES) -> DataFrame:
-    """Segment, office and district summaries from one scan and one exact-median pass.
+    """Segment, office and district summaries from one search for medians.
 
     One row per (`_report`, `_group`, label) with the sales count and the
     medians; `split_segment_reports` turns it into the three reports. District
@@ -107,19 +96,10 @@ def segment_reports_long(sold: DataFrame, dimensions: Sequence[str] = SEGMENT_DI
     specs = ([("segment_summary", d, F.coalesce(F.col(d), F.lit("Missing"))) for d in dimensions]
              + [("office_summary", role, F.coalesce(F.col(c), F.lit("Missing"))) for role, c in roles]
              + [("district_summary", layer, F.col(district_columns(layer)[0])) for layer in layers])
-    measure_cols = [src for _, src in measures]
-    tagged = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(g).alias("g"), label.alias("label"))
-                       for r, g, label in specs])
-    long = sold.select(F.explode(tagged).alias("_s"), *measure_cols).select(
-        F.col("_s.r").alias("_report"), F.col("_s.g").alias("_group"), F.col("_s.label").alias("label"),
-        *measure_cols)
-    long = long.where(F.col("label").isNotNull() | (F.col("_report") != F.lit("district_summary")))
-    keys = ["_report", "_group", "label"]
-    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("ClosedSales"))
-    med = exact_medians_long(long, keys, dict(measures))
-    wide = med.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_measure") == out, F.col("median"))).alias(out) for out, _ in measures])
-    return counts.join(wide, keys, "left").select(*keys, "ClosedSales", *[out for out, _ in measures])
+    segments = F.array(*[F.struct(F.lit(r).alias("_report"), F.lit(g).alias("_group"), label.alias("label"))
+                         for r, g, label in specs])
+    return segment_medians(sold, F.filter(segments, lambda s: s["label"].isNotNull()), ["_report", "_group", "label"],
+                           dict(measures), "ClosedSales")
 
 
 def split_segment_reports(long: DataFrame) -> dict[str, DataFrame]:
@@ -141,7 +121,7 @@ def office_summary(sold: DataFrame, roles=OFFICE_ROLES) -> DataFrame:
 
 def district_summary(sold: DataFrame, layers: Sequence[str] = DISTRICT_LAYERS) -> DataFrame:
     groups = [(layer, F.col(district_columns(layer)[0])) for layer in layers]
-    return segment_report(sold, groups, "DistrictType", skip_null=True)
+    return segment_report(sold, groups, "DistrictType")
 
 
 def undefined_label(label: Column, dimension: Column) -> Column:

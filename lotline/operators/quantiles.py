@@ -154,17 +154,55 @@ def _running(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> Dat
     return df.withColumn("_end", F.sum(weight).over(so_far)).withColumn("_start", F.col("_end") - F.col(weight))
 
 
-def exact_medians_long(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """Medians of several measures per group in one job.
-
-    Returns `keys + (measure, median)` rows; measures are unpivoted so that
-    all are ranked at once.
+def _leading_digits(v: Column) -> Column:
+    """A number that never falls as `v` grows, alike for values of one magnitude that share their first three digits."""
+    size = F.abs(v)
+    power = F.greatest(F.least(F.floor(F.log10(size)), F.lit(308)), F.lit(-300))
+    digits = F.least(F.floor(size / F.pow(F.lit(10.0), (power - 2).cast("double"))), F.lit(9999))
+    return F.when(v == 0, F.lit(0)).otherwise(F.signum(v).cast("long") * ((power + 400) * 10_000 + digits))
+
+
+def segment_medians(df: DataFrame, segments: Column, keys: Sequence[str], measures: Mapping[str, str],
+                    count_name: str) -> DataFrame:
+    """Rows and exact medians of several measures (name -> column) for all segments that each row belongs to.
+
+    `segments` is an array of structs with the fields `keys`, none of them null. A first pass counts values by their
+    leading digits only, which tells where each median lies. A second pass takes just the values with those digits. What
+    is shuffled are these counts and values, not a copy of every row per segment and measure. Null and NaN are ignored;
+    a measure without values is null.
     """
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(out).alias("m"), F.col(src).cast("double").alias("v")) for out, src in measures.items()
-    ])).alias("_mv")).select(*keys, F.col("_mv.m").alias("_measure"), F.col("_mv.v").alias("_value"))
-    q = exact_quantiles(long, [*keys, "_measure"], "_value", {"median": 0.5})
-    return q
+    checkpoint_root(df.sparkSession)
+    keys, by = list(keys), [*keys, "_m"]
+    values = df.select(segments.alias("_s"), *[
+        F.nanvl(F.col(source).cast("double"), F.lit(None).cast("double")).alias(f"_{i}") for i, source in enumerate(measures.values())])
+    rows = values.select(F.explode("_s").alias("_s"), F.array(*[
+        F.struct(F.lit(i).alias("_m"), F.col(f"_{i}").alias("_v"), _leading_digits(F.col(f"_{i}")).alias("_digits")).cast(
+            "struct<_m: int, _v: double, _digits: bigint>")
+        for i in range(len(measures))]).alias("_values")).select("_s.*", F.inline("_values"))
+    counted = rows.groupBy(*by, "_digits").agg(F.count("*").alias("_w")).checkpoint(eager=True)
+
+    # The middle one or two ranks, and the leading digits found there.
+    low, high = F.expr("(_n - 1) div 2"), F.expr("_n div 2")
+    sizes = F.sum("_w").over(Window.partitionBy(*by))
+    wanted = (_running(counted.where("_digits is not null"), by, "_digits", "_w").withColumn("_n", sizes)
+              .where((F.col("_start") <= high) & (low < F.col("_end")))
+              .select(*by, "_digits", (low - F.col("_start")).alias("_low"), (high - F.col("_start")).alias("_high"))
+              .checkpoint(eager=True))
+    place = [*by, "_digits"]
+    if wanted.count() <= FEW_GROUPS:
+        found = rows.join(F.broadcast(wanted), place).groupBy(*place, "_low", "_high", "_v").agg(F.count("*").alias("_w"))
+    else:
+        found = rows.groupBy(*place, "_v").agg(F.count("*").alias("_w")).join(wanted, place)
+    ranked = _running(found, place, "_v", "_w")
+
+    def median(i: int, name: str) -> Column:
+        least, most = (F.max(F.when((F.col("_m") == i) & (F.col("_start") <= F.col(r)) & (F.col(r) < F.col("_end")), F.col("_v")))
+                       for r in ("_low", "_high"))
+        return F.when(least == most, least).otherwise(lerp(least, most, F.lit(0.5))).alias(name)
+
+    medians = ranked.groupBy(*keys).agg(*[median(i, name) for i, name in enumerate(measures)])
+    return (counted.where("_m = 0").groupBy(*keys).agg(F.sum("_w").alias(count_name))
+            .join(medians, keys, "left").select(*keys, count_name, *measures))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],

@@ -152,7 +152,8 @@ def boxplot_stats(spark, data_dir):
 
 def capped_sample(spark, data_dir):
     p = _p(spark, data_dir)
-    return each_kind(lambda k: explore.capped_sample(p.combined(k), k))
+    return each_kind(lambda k: explore.capped_sample(
+        p.combined(k), p.field_values(k), p.field_statistics(k), k))
 
 
 def residential_share(spark, data_dir):
