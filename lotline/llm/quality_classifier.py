@@ -1,7 +1,7 @@
 """A compression classifier of text quality.
 
-Two Zstandard dictionaries are built from labelled text, one good and one bad. A text that compresses better with the
-good one resembles good text. The difference of both compressed sizes, over the larger one, is calibrated to a
+Two Zstandard dictionaries are trained on labelled text, one good and one bad: they hold the stretches that recur most over
+all samples. A text that compresses better with the good one resembles good text. The difference of both compressed sizes, over the larger one, is calibrated to a
 probability together with how compressible and how long the text is, since both change what a difference means.
 """
 
@@ -24,9 +24,9 @@ LEVEL = 3
 
 @lru_cache(maxsize=4)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(dictionary)
     content.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False, write_dict_id=False)
 
 
 def size_features(text: bytes, good: bytes, bad: bytes) -> tuple[float, float, float]:
@@ -59,7 +59,8 @@ class QualityModel:
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(terms @ weights, -30, 30)))
             slope = terms.T @ (labels - p) - penalty @ weights
-            weights = weights + np.linalg.solve((terms.T * (p * (1 - p) + 1e-9)) @ terms + penalty, slope)
+            step = np.linalg.solve((terms.T * (p * (1 - p) + 1e-9)) @ terms + penalty, slope)
+            weights = weights + step / max(1, np.linalg.norm(step) / 2)  # whole steps could overshoot ever further
         return cls(good, bad, mean, scale, weights)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -68,16 +69,23 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _dictionary(excerpts: list[bytes], size: int) -> bytes:
-    return b"\n".join(excerpts)[:size]
+def train_dictionary(samples: list[bytes], size: int) -> bytes:
+    """Up to `size` bytes of the stretches, about 1000 bytes long, that cover most of what recurs in the samples.
+
+    Samples too few or too short to train on are the dictionary themselves.
+    """
+    try:
+        return zstandard.train_dictionary(size, samples, k=1000, d=8, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        return b"\n".join(samples)[:size]
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, dictionary_bytes: int = 112_000,
-                      excerpt_chars: int = 1000) -> QualityModel:
+                      excerpt_chars: int = 4000) -> QualityModel:
     """Learn from at most `sample_rows` labelled documents, picked by a hash of their id.
 
-    `labels` has `doc_id` and `quality`, 1 for good. Half of the sample gives the dictionaries, from the middle
-    `excerpt_chars` of each text; the whole texts of the other half give the calibration.
+    `labels` has `doc_id` and `quality`, 1 for good. Half of the sample trains the dictionaries, with the middle
+    `excerpt_chars` of each text, which bounds what the driver holds; the whole texts of the other half give the calibration.
     """
     sample = (labels.where("quality in (0, 1) and doc_id is not null")
               .select("doc_id", F.col("quality").alias("label"), F.xxhash64("doc_id").alias("pick"))
@@ -86,7 +94,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 600
     builds = F.expr("pmod(pick, 2) = 0")
     middle = F.expr(f"substring(text, greatest(1, cast((length(text) - {excerpt_chars}) / 2 as int)), {excerpt_chars})")
     excerpts = texts.where(builds).orderBy("pick").select("label", middle.alias("text")).collect()  # of the sample only
-    good, bad = (_dictionary([(r["text"] or "").encode() for r in excerpts if r["label"] == label], dictionary_bytes)
+    good, bad = (train_dictionary([(r["text"] or "").encode() for r in excerpts if r["label"] == label], dictionary_bytes)
                  for label in (1, 0))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,9 +81,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
     `component_id` is the smallest doc_id reachable. Null and empty texts have fingerprint zero and are linked like
     any other; repeated rows are near-duplicates of each other. Rows without doc_id are returned, but name no
-    component unless there is no other id in theirs, when it is null. `max_bits` must be even for crowded buckets to
-    be exact; with an odd one they may link texts one bit further apart.
+    component unless there is no other id in theirs, when it is null. `max_bits` must be even: the points
+    where crowded buckets meet lie half of it away from either side.
     """
+    if max_bits % 2:
+        raise ValueError(f"max_bits must be even, not {max_bits}")
     prints = stored(docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle_words), "doc_id long, fingerprint long"),
                     "fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "classes")

@@ -177,6 +177,11 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 130)} | {200: 200, 300: 200}
 
 
+def test_odd_bit_distances_are_refused(spark):
+    with pytest.raises(ValueError, match="even"):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), max_bits=3)
+
+
 @pytest.mark.parametrize("crowded", [100, 1])
 def test_near_duplicates_match_all_pairs(spark, crowded):
     """With crowded=1, every bucket goes the way of those too full for pairs."""
