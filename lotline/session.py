@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the pipeline relies on: ANSI casts guarded by try_*, adaptive
-# execution for runtime join choice, partition coalescing and skew splitting.
+# execution for runtime join choice, partition coalescing and skew splitting,
+# and streaming state kept on disk, since page ids and listing keys keep growing.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
