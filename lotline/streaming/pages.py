@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.sources.landed import stream_path
 from lotline.sources.pages import PAGE_COLUMNS, page_records, parse_pages
 
 
 def page_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """Landed page files in `folder` whose names match `pattern`, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Landed page files in `folder`, or in folders there, whose names match `pattern`, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, pattern))
 
 
 def run_page_streams(spark: SparkSession, folder: str, pattern: str, out_dir: str, schema) -> tuple[str, str]:

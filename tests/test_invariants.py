@@ -63,6 +63,13 @@ def test_page_stream_equals_batch_and_resumes_without_duplicates(spark, small_di
     assert spark.read.parquet(quarantine).count() == rejected
 
 
+def test_page_stream_reads_a_table_that_is_a_folder_of_files(spark, small_dir, tmp_path):
+    pages = spark.read.parquet(table_path(small_dir, "api_pages"))
+    pages.repartition(3).write.parquet(table_path(str(tmp_path), "api_pages"))
+    cols = ["page_id", "position", "ListingKey"]
+    assert bag(queries.stream_landed_pages(spark, str(tmp_path)), cols) == bag(extract_landed_pages(pages), cols)
+
+
 def test_count_stream_equals_batch_and_resumes(spark, small_dir):
     sources, batch = {}, None
     for kind, name in (("listing", "listing_rows"), ("sold", "sold_rows")):
