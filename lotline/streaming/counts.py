@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.ingest import MONTHLY_FILE_PATTERN, residential_mask
+from lotline.sources.landed import stream_path
 
 
 def monthly_counts(rows: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def run_count_stream(spark: SparkSession, sources: dict, out_dir: str) -> str:
     """Consume every source (kind -> (folder, file pattern, schema)); returns the snapshot folder."""
     streams = None
     for kind, (folder, pattern, schema) in sources.items():
-        s = spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder).select(
+        s = spark.readStream.schema(schema).parquet(stream_path(folder, pattern)).select(
             F.lit(kind).alias("kind"), "source_file", "PropertyType")
         streams = s if streams is None else streams.unionByName(s)
     snapshots = f"{out_dir}/snapshots"

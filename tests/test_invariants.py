@@ -85,6 +85,14 @@ def test_count_stream_equals_batch_and_resumes(spark, small_dir):
     assert bag(latest_snapshot(spark, snaps), cols) == bag(monthly_counts(batch), cols)
 
 
+def test_count_stream_reads_tables_that_are_folders_of_files(spark, small_dir, tmp_path):
+    for name in ("listing_rows", "sold_rows"):
+        spark.read.parquet(table_path(small_dir, name)).repartition(3).write.parquet(table_path(str(tmp_path), name))
+    cols = ["kind", "month", "rows", "residential_rows"]
+    assert bag(queries.stream_monthly_counts(spark, str(tmp_path)), cols) == \
+        bag(queries.stream_monthly_counts(spark, small_dir), cols)
+
+
 def test_latest_version_ignores_partitioning(spark):
     # Made-up versions: one hot key, keyless rows, ties broken by position.
     rows = [("sold", i, "HOT" if i % 3 else None, f"2024-0{1 + i % 9}-01", None) for i in range(1, 300)]
