@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import lerp
 from lotline.functions.text import strip
 from lotline.operators.dashboard import CLOSED, MEASURES
 from lotline.operators.market import UNDEFINED_NAMES
@@ -19,6 +22,9 @@ from lotline.rules import DASHBOARD_FILTERS
 
 AVERAGES = {"avg_days_on_market": "SoldDaysOnMarket", "avg_close_to_original_ratio": "CloseToOriginalListRatio",
             "avg_rate": "rate_30yr_fixed"}
+#: What is summed over a market's rows, and how many markets are measured together.
+MARKET_SUMS = ("new_listings", "closed_sales", *[f"{c}_{part}" for c in MEASURES if c in AVERAGES for part in ("sum", "count")])
+BLOCK = 256
 
 
 def activity_cube(activity: DataFrame, *also: str) -> DataFrame:
@@ -52,6 +58,61 @@ def office_selections(activity: DataFrame) -> DataFrame:
         *[F.sort_array(F.collect_set(c)).alias(c) for c in DASHBOARD_FILTERS])  # no more than there are members
 
 
+def _market_numbers(selections: DataFrame) -> DataFrame:
+    """Each different selection of members once, numbered by `block` and `slot`."""
+    markets = selections.select("market", *DASHBOARD_FILTERS).dropDuplicates(["market"])
+    number = F.row_number().over(Window.orderBy("market")) - 1  # a short row per market
+    return markets.join(markets.select("market", F.floor(number / BLOCK).alias("block"), (number % BLOCK).alias("slot")), "market")
+
+
+def _block_measures(table: pa.Table) -> pa.Table:
+    """Sums and middle prices of up to `BLOCK` markets in one month, from the cube rows that any of them holds."""
+    table = table.sort_by("price")
+    held = np.stack([table[f"markets_{i}"].to_numpy() for i in range(BLOCK // 64)])
+    sums = np.stack([table[c].to_numpy() for c in MARKET_SUMS], axis=1)
+    price = table["price"].to_numpy()
+    weight = np.where(np.isnan(price), 0, table["rows"].to_numpy())
+    found = []
+    for slot in range(BLOCK):
+        mine = np.flatnonzero(held[slot // 64] >> (slot % 64) & 1)
+        if len(mine):
+            so_far = np.cumsum(weight[mine])
+            n = so_far[-1]
+            middle = price[mine[np.searchsorted(so_far, [(n - 1) // 2, n // 2], side="right")]] if n else [None, None]
+            found.append([table["AnalysisMonth"][0].as_py(), int(table["block"][0].as_py()), slot, *sums[mine].sum(axis=0), *middle])
+    names = ["AnalysisMonth", "block", "slot", *MARKET_SUMS, "low", "high"]
+    types = [pa.date32(), pa.int64(), pa.int32(), *[pa.float64()] * (len(MARKET_SUMS) + 2)]
+    return pa.table([pa.array([row[i] for row in found], t) for i, t in enumerate(types)], names)
+
+
+def market_measures(cube: DataFrame, selections: DataFrame) -> DataFrame:
+    """The headline measures per `market` of `selections` and month.
+
+    Markets overlap widely, so no market gets a copy of its rows. A row goes once to each block of markets, with one bit for
+    every market that holds its place.
+    """
+    markets = _market_numbers(selections)
+    places = cube.select(*DASHBOARD_FILTERS).distinct()
+    # A market meets its places by city, the filter with most members; the other two are looked up in its lists.
+    others = [c for c in DASHBOARD_FILTERS if c != "City"]
+    chosen = (markets.select("block", "slot", F.explode("City").alias("City"), *[F.col(c).alias(f"{c}_list") for c in others])
+              .join(places, "City").where(" and ".join(f"array_contains({c}_list, {c})" for c in others)))
+    bit = F.expr("shiftleft(1L, slot % 64)")
+    holders = chosen.groupBy(*DASHBOARD_FILTERS, "block").agg(*[
+        F.bit_or(F.when(F.floor(F.col("slot") / 64) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"markets_{i}")
+        for i in range(BLOCK // 64)])
+    price = F.nanvl("price", F.lit(None).cast("double")).alias("price")
+    rows = cube.groupBy("AnalysisMonth", *DASHBOARD_FILTERS, price).agg(
+        F.sum("rows").alias("rows"), *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in MARKET_SUMS])
+    measured = rows.join(holders, list(DASHBOARD_FILTERS)).drop(*DASHBOARD_FILTERS).groupBy("AnalysisMonth", "block").applyInArrow(
+        _block_measures, "AnalysisMonth date, block long, slot int, "
+        + ", ".join(f"{c} double" for c in (*MARKET_SUMS, "low", "high")))
+    median = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(lerp(F.col("low"), F.col("high"), F.lit(0.5)))
+    return measured.join(markets.select("market", "block", "slot"), ["block", "slot"]).select(
+        "market", "AnalysisMonth", *[F.col(c).cast("long").alias(c) for c in ("new_listings", "closed_sales")],
+        median.alias("median_close_price"), *[F.try_divide(f"{c}_sum", f"{c}_count").alias(c) for c in MEASURES if c in AVERAGES])
+
+
 def office_market_benchmark(activity: DataFrame, selections: DataFrame | None = None) -> DataFrame:
     """Each office's monthly measures beside those of its market: all activity in the places that its selection names.
 
@@ -63,15 +124,10 @@ def office_market_benchmark(activity: DataFrame, selections: DataFrame | None =
     selections = selections.withColumn("market", F.sha2(F.to_json(F.struct(*DASHBOARD_FILTERS)), 256))
     placed = activity.where(" and ".join(f"{c} is not null" for c in ("AnalysisMonth", *DASHBOARD_FILTERS)))
     cube = activity_cube(placed, "office")
-    markets = selections.select("market", *DASHBOARD_FILTERS).distinct()
-    places = cube.select(*DASHBOARD_FILTERS).distinct()
-    # A market meets its places by city, the filter with most members; the other two are looked up in its lists.
-    chosen = (markets.select("market", F.explode("City").alias("City"), *[F.col(c).alias(f"{c}_list") for c in DASHBOARD_FILTERS if c != "City"])
-              .join(places, "City").where(" and ".join(f"array_contains({c}_list, {c})" for c in DASHBOARD_FILTERS if c != "City"))
-              .select("market", *DASHBOARD_FILTERS).distinct())
-    whole = cube_measures(chosen.join(cube, list(DASHBOARD_FILTERS)), ["market", "AnalysisMonth"])
-    own_places = selections.select("office", "market").join(chosen, "market").drop("market")
-    own = cube_measures(cube.join(own_places, ["office", *DASHBOARD_FILTERS]), ["office", "AnalysisMonth"])
+    whole = market_measures(cube, selections)
+    lists = selections.select("office", *[F.col(c).alias(f"{c}_list") for c in DASHBOARD_FILTERS])
+    in_market = cube.join(lists, "office").where(" and ".join(f"array_contains({c}_list, {c})" for c in DASHBOARD_FILTERS))
+    own = cube_measures(in_market.select(cube.columns), ["office", "AnalysisMonth"])
     both = (selections.select("office", "market").join(whole, "market")
             .select("office", "AnalysisMonth", *[F.col(m).alias(f"market_{m}") for m in MEASURES])
             .join(own.select("office", "AnalysisMonth", *[F.col(m).alias(f"office_{m}") for m in MEASURES]), ["office", "AnalysisMonth"], "left"))
