@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.plans.pipeline import pipeline_for
 from lotline.functions.text import true_flag
 from lotline.operators import cleaning, explore
 from lotline.sources.csv_exports import write_table
@@ -67,3 +68,8 @@ def test_a_written_table_is_never_replaced(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_table(spark.range(1), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_sparse_columns_are_searched_once(spark, small_dir):
+    # Read from the written report, not from the enriched rows again.
+    assert all("drop_sparse_columns" in f for f in pipeline_for(spark, small_dir).sparse_report("sold").inputFiles())
