@@ -8,6 +8,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from lotline.operators import quantiles
 from lotline.operators.comparables import comparable_sales
 from lotline.operators.quantiles import exact_quantiles
 from lotline.plans import queries
@@ -27,6 +28,17 @@ def test_quantiles_up_to_each_step_with_values_taken_away(spark):
         ("a", 1, 7.0, 3), ("a", 2, 5.0, 3), ("a", 3, 5.0, 3), ("b", 2, 3.0, 1)}
 
 
+def test_a_step_looks_only_at_values_near_its_quantiles(spark, monkeypatch):
+    """Else every value would be copied for each later step, and these copies sorted."""
+    ranked, running = [], quantiles._running
+    monkeypatch.setattr(quantiles, "_running", lambda df, *args: ranked.append(df) or running(df, *args))
+    values = spark.range(6000).selectExpr("1 as k", "cast(id % 20 as int) as step", "cast(id * 37 % 6000 + 1000 as double) as v")
+    found = exact_quantiles(values, ["k"], "v", {"m": 0.5}, upto=("step", list(range(20))))
+    rows = values.toPandas()
+    assert {r.step: r.m for r in found.collect()} == {s: rows.v[rows.step <= s].median() for s in range(20)}
+    assert ranked[-1].count() < 600
+
+
 def test_revisions_equal_the_figures_rebuilt_at_every_file_month(spark, small_dir):
     found = {(r.file_month, r.month): tuple(r)[2:] for r in queries.monthly_revisions(spark, small_dir).collect()}
     p, rows = pipeline_for(spark, small_dir), []
