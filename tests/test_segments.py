@@ -29,6 +29,15 @@ def test_segment_medians_equal_numpy(spark, few, monkeypatch):
     assert {(r.dimension, r.label): (r.ClosedSales, r.price_median, r.days_median) for r in found} == expected
 
 
+def test_segment_labels_are_not_copied_per_measure(spark, monkeypatch):
+    ranked, running = [], quantiles._running
+    monkeypatch.setattr(quantiles, "_running", lambda df, *args: ranked.append(df) or running(df, *args))
+    df = spark.createDataFrame([("a", 1.0), ("a", 4.0), ("b", None)], "county string, price double")
+    found = segment_report(df, [("county", F.col("county"))], "dimension", [("price_median", "price")]).collect()
+    assert {tuple(r) for r in found} == {("county", "a", 2, 2.5), ("county", "b", 1, None)}
+    assert ranked and all(dtype != "string" for df in ranked for _, dtype in df.dtypes)
+
+
 def test_capped_sample_is_full_repeatable_and_trimmed(spark):
     df = spark.range(5000).select(F.col("id").alias("src_pos"), F.col("id").cast("string").alias("ListPrice"),
                                   F.when(F.col("id") < 30, F.lit("7")).alias("ClosePrice"))
