@@ -43,14 +43,24 @@ class _Spelling(dict):
 
 
 class _Words(dict):
-    """Ids of words as bytes. A run of letters goes straight to the tokenizer's model, and marks after it apart."""
+    """Ids of words as bytes. A run of letters goes straight to the tokenizer's model, and marks after it apart.
+
+    `forget` drops the words that were not used since it was last called.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self.tokenizer, self.type = tokenizer, dtype.char
+        self.tokenizer, self.type, self.older = tokenizer, dtype.char, {}
         self.spelling, self.tokenize = _Spelling(tokenizer), tokenizer.model.tokenize
 
+    def forget(self) -> None:
+        self.older = self.copy()
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         spelled = word.translate(self.spelling) if word.isalpha() and is_normalized("NFC", word) else _Spelling.APART
         if _Spelling.APART not in spelled and word:
             if spelled != word and spelled.isascii():
@@ -70,10 +80,10 @@ class TextEncoder:
     """Encodes columns of text; every text's ids end with `end_id`.
 
     Some tokenizers drop white space and encode each word by itself. With those, words are looked up once known, and
-    up to `max_words` are remembered; other tokenizers get each text whole. Ids are the same either way.
+    about `max_words` are remembered, those used last; other tokenizers get each text whole. Ids are the same either way.
     """
 
-    def __init__(self, path: str, end_id: int, max_words: int = 600_000):
+    def __init__(self, path: str, end_id: int, max_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
@@ -90,8 +100,8 @@ class TextEncoder:
         """All ids of a string column in one array, and where each text's ids begin, with the end of the last."""
         texts = pc.fill_null(texts, "")
         if self.by_word:
-            if len(self.words) > self.max_words:
-                self.words.clear()
+            if len(self.words) > self.max_words // 2:
+                self.words.forget()
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
             words, counts = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
             found = list(map(self.words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))

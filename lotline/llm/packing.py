@@ -92,6 +92,7 @@ def _side_by_side(sequence_length: int, full: bool) -> Callable:
         open_: list[dict] = []
 
         def close() -> list[dict]:
+            open_.sort(key=lambda p: p["offset"])
             if (sum(p["length"] for p in open_) == sequence_length) != full:
                 return []
             return [{"sequence_id": open_[0]["sequence_id"], "ids": b"".join(p["ids"] for p in open_),
@@ -114,7 +115,9 @@ def join_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     """One row per sequence: its ids, and the documents in it with where their pieces begin.
 
     Most sequences lie within one task and are joined there. Only the pieces of those that cross into another are shuffled.
+    Pieces are stored first: they are read twice, and a task that also cuts them would hold two Python workers.
     """
+    pieces = stored(pieces, "pieces")
     full = pieces.mapInArrow(_side_by_side(sequence_length, True), SEQUENCE_SCHEMA)
     piece = F.struct("offset", *PLACE[:3], "ids")
     rest = (pieces.mapInArrow(_side_by_side(sequence_length, False), pieces.schema)

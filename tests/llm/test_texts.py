@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_copies, keep_one_of_near_duplicates
 from lotline.llm.chat import chat_digests, escape, format_chats, parse_chat, unescape
+from lotline.llm.common import BATCH_ROWS, ROWS_AT_A_TIME, stored
 from lotline.llm.components import connected_components
 from lotline.llm.decontaminate import find_leaks
 from lotline.llm.encoding import TextEncoder
@@ -58,6 +59,26 @@ def test_encoder_gives_the_tokenizers_ids(file):
         assert ids[begins[i]:begins[i + 1]].tolist() == expected_ids(path, text, 7)
 
 
+def test_encoder_remembers_only_words_used_lately(tokenizer):
+    encoder = TextEncoder(tokenizer, 7, max_words=100)
+    for i in range(50):
+        text = "often " + " ".join(f"w{n}x" for n in range(20 * i, 20 * i + 20))
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected_ids(tokenizer, text, 7)
+        assert "often" in encoder.words
+    assert len(encoder.words) + len(encoder.words.older) < 200
+
+
+def test_tables_are_stored_in_small_batches(spark):
+    """Long texts by the ten thousand would not fit beside each other; the session's own setting stays as it was."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+    before = spark.conf.get(BATCH_ROWS)
+    found = [r.rows for r in stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "rows long"), "sizes").collect()]
+    assert sum(found) == 5000 and max(found) <= ROWS_AT_A_TIME
+    assert spark.conf.get(BATCH_ROWS) == before
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizer, tmp_path):
     write_token_files(odd_docs, f"file://{tmp_path}/t", tokenizer, 2, sequence_length=16)
     rows = read_token_files(spark, f"file://{tmp_path}/t", lambda ids: hash(ids.tobytes()) % 1000003).collect()
