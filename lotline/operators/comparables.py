@@ -2,11 +2,12 @@
 
 Points are placed in space (km from the earth's centre), where a cube cell is as wide everywhere and nothing wraps
 around. The search starts within a short radius, and only listings that find too few sales there go on to the next, so
-dense places never pair everything within reach.
+dense places never pair everything within reach. The more sales there are, the shorter is the radius to start with.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,10 @@ from lotline.session import checkpoint_root
 
 EARTH_KM = 6371.0
 AXES = ("x", "y", "z")
+#: With more sales than this in the cell of a typical sale, the search starts closer.
+CROWD = 128
+#: Width of a cell in radii. In wide cells, few listings are within reach of a second one and have to be copied.
+CELL_RADII = 8
 
 
 def _place() -> dict[str, Column]:
@@ -32,16 +37,27 @@ def _great_circle_km(a: str, b: str) -> Column:
     return 2 * EARTH_KM * F.asin(F.least(root, F.lit(1.0)))
 
 
+def _cells(sales: DataFrame, radius: float, days: int) -> DataFrame:
+    """Sales with the cell they are in and their span of `days` days."""
+    return sales.withColumns({f"cell_{c}": F.floor(F.col(c) / (CELL_RADII * radius)) for c in AXES}
+                             | {"span": F.floor(F.unix_date("day") / days)})
+
+
+def _closer_radii(sales: DataFrame, radius: float, days: int) -> list[float]:
+    """Radii to search before `radius`, each half the next. Every halving leaves about a quarter of the sales in a cell."""
+    cells = _cells(sales, radius, days).groupBy("subtype", "span", *[f"cell_{c}" for c in AXES]).agg(F.count("*").alias("n"))
+    crowd = cells.agg(F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).first()[0] or 0
+    return [radius / 2**i for i in range(math.ceil(math.log(max(crowd / CROWD, 1), 4)), 0, -1)]
+
+
 def _nearest(listings: DataFrame, sales: DataFrame, radius: float, days: int, wanted: int) -> DataFrame:
     """The `wanted` nearest sales within `radius` km of each listing, ranked.
 
-    A sale is in one cell, two radii wide; what is within reach of a listing lies in at most two cells along each axis.
-    The same goes for spans of `days` days.
+    A sale is in one cell; what is within reach of a listing lies in at most two cells along each axis, mostly in one.
+    It lies in at most two spans of `days` days, too.
     """
-    size = 2 * radius
-    sold_at = sales.withColumns({f"cell_{c}": F.floor(F.col(c) / size) for c in AXES}
-                                | {"span": F.floor(F.unix_date("day") / days)})
-    near = listings
+    size = CELL_RADII * radius
+    sold_at, near = _cells(sales, radius, days), listings
     for c in AXES:
         near = near.withColumn(f"cell_{c}", F.explode(F.array_distinct(F.array(
             *[F.floor((F.col(c) + side) / size) for side in (-radius, radius)]))))
@@ -78,7 +94,7 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, wanted: int = 5, day
     at_once = Window.partitionBy("subtype", "lat", "lon", "day").orderBy(F.col("src_pos").desc())
     sold = sold.withColumn("n", F.row_number().over(at_once)).where(F.col("n") <= wanted + 1).drop("n").checkpoint()
     open_, found = points(listings, "listing").checkpoint(), None
-    for radius in radii_km:
+    for radius in (*_closer_radii(sold, radii_km[0], days), *radii_km):
         near = _nearest(open_, sold, radius, days, wanted).checkpoint()
         if radius != radii_km[-1]:
             full = near.where(F.col("rank") == wanted).select("src_pos")

@@ -8,7 +8,7 @@ from statistics import median
 import numpy as np
 import pytest
 
-from lotline.operators import quantiles
+from lotline.operators import comparables, quantiles
 from lotline.operators.comparables import comparable_sales
 from lotline.operators.quantiles import exact_quantiles
 from lotline.plans import queries
@@ -134,3 +134,17 @@ def test_comparables_equal_a_search_of_all_sales(spark):
         estimate = None if price is None or one[7] is None else price * one[7]
         assert found[one[0]] == ([s[0] for s in best], price, estimate, one[8] / estimate if estimate else None)
     assert sum(len(v[0]) == 5 for v in found.values()) > 20 and any(0 < len(v[0]) < 5 for v in found.values())
+
+
+def test_comparables_are_sought_closer_where_sales_are_dense(spark, monkeypatch):
+    # Made-up sales a few centimetres apart, northward from the listing.
+    columns = "src_pos long, ListingKey string, PropertySubType string, {} date, Latitude double, Longitude double, " \
+              "PricePerSqFt double, LivingArea double, ListPrice double"
+    sales = [(n, f"s{n}", "Condo", dt.date(2024, 1, 5), 34 + n * 1e-6, -118.0, 100.0, 50.0, 9000.0) for n in range(2000)]
+    listing = [(7, "l7", "Condo", dt.date(2024, 2, 1), 34.0, -118.0, None, 50.0, 9000.0)]
+    radii, nearest = [], comparables._nearest
+    monkeypatch.setattr(comparables, "_nearest", lambda rows, sold, radius, *more: radii.append(radius) or nearest(rows, sold, radius, *more))
+    found = comparable_sales(spark.createDataFrame(listing, columns.format("ListingContractDate")),
+                             spark.createDataFrame(sales, columns.format("CloseDate"))).first()
+    assert found.comparables == [0, 1, 2, 3, 4]
+    assert radii == sorted(radii) and radii[0] < 0.2 and radii[-1] == 5.0
