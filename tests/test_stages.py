@@ -30,6 +30,14 @@ def test_gate_fails_after_rows_and_audit_are_written(pipeline):
     assert pipeline._memo[("store", "reports/enrichment_audit/sold")].first()["unmatched"] > 0
 
 
+def test_wide_stages_are_written_by_their_own_jobs_only(spark, small_dir):
+    fresh, wide = ExportPipeline(spark, small_dir), {("store", f"{stage}/sold") for stage in ("combined_full", "enriched", "flagged")}
+    versions = fresh.latest("sold").count()
+    assert not wide & fresh._memo.keys()
+    fresh.run_outliers("sold")
+    assert wide <= fresh._memo.keys() and fresh.latest("sold").count() == versions
+
+
 def test_failed_write_can_be_repeated(spark, pipeline):
     bad = spark.range(3).select(F.raise_error(F.lit("stopped")).cast("int").alias("x"))
     with pytest.raises(Exception, match="stopped"):
